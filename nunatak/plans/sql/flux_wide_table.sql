@@ -11,8 +11,8 @@ SELECT c.basin_id, c.sector_group, c.year, c.val AS calving, c.sigma AS calving_
        s3.val AS discharge, s3.sigma AS discharge_sigma, s4.val AS smb, s4.sigma AS smb_sigma,
        s5.val AS melt, s5.sigma AS melt_sigma
 FROM c
-LEFT JOIN grp s1 ON s1.sheet = 'smb_ds' AND s1.basin_id = c.basin_id AND s1.sector_group = c.sector_group AND s1.year = c.year
-LEFT JOIN grp s2 ON s2.sheet = 'dvol_ds' AND s2.basin_id = c.basin_id AND s2.sector_group = c.sector_group AND s2.year = c.year
-LEFT JOIN grp s3 ON s3.sheet = 'discharge' AND s3.basin_id = c.basin_id AND s3.sector_group = c.sector_group AND s3.year = c.year
-LEFT JOIN grp s4 ON s4.sheet = 'smb' AND s4.basin_id = c.basin_id AND s4.sector_group = c.sector_group AND s4.year = c.year
-LEFT JOIN grp s5 ON s5.sheet = 'melt' AND s5.basin_id = c.basin_id AND s5.sector_group = c.sector_group AND s5.year = c.year
+LEFT JOIN grp s1 ON s1.sheet = 'smb_ds' AND s1.basin_id = c.basin_id AND s1.sector_group IS NOT DISTINCT FROM c.sector_group AND s1.year = c.year
+LEFT JOIN grp s2 ON s2.sheet = 'dvol_ds' AND s2.basin_id = c.basin_id AND s2.sector_group IS NOT DISTINCT FROM c.sector_group AND s2.year = c.year
+LEFT JOIN grp s3 ON s3.sheet = 'discharge' AND s3.basin_id = c.basin_id AND s3.sector_group IS NOT DISTINCT FROM c.sector_group AND s3.year = c.year
+LEFT JOIN grp s4 ON s4.sheet = 'smb' AND s4.basin_id = c.basin_id AND s4.sector_group IS NOT DISTINCT FROM c.sector_group AND s4.year = c.year
+LEFT JOIN grp s5 ON s5.sheet = 'melt' AND s5.basin_id = c.basin_id AND s5.sector_group IS NOT DISTINCT FROM c.sector_group AND s5.year = c.year
