@@ -41,7 +41,9 @@ def write_cells(df: DataFrame, path: str, order: Sequence[str] = ("time", "iy",
     Range partitioning on the first order column gives files that each cover a time
     span, and rows inside a file are sorted, so readers of a period touch few files.
     """
-    out = df.repartitionByRange(F.col(order[0])).sortWithinPartitions(*order)
+    # the partition column leads the sort so the writer keeps this order within files
+    lead = [partition_by] if partition_by else []
+    out = df.repartitionByRange(F.col(order[0])).sortWithinPartitions(*lead, *order)
     w = out.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(partition_by)
