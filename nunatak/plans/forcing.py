@@ -5,11 +5,13 @@ rows and later re-deliveries of the same (run, time, cell). Every statistic star
 from the *clean daily cells*: per (run, UTC day, cell) the latest delivery, with the
 missing temperature set to 273.15 K and missing mass flux to 0.
 
-Partitioning: the clean cells are hash-partitioned on (run_id, year, iy, ix). The
-de-duplication, the monthly and the yearly statistics all group by supersets of those
-keys, so the whole chain costs one shuffle of the raw rows. A run's single cell can
-hold a large share of all rows (the control run); adding ``year`` to the partition
-key bounds any one task to one cell-year (at most 366 days of deliveries).
+Partitioning: the de-duplication is a grouped ``max`` with map-side partial
+aggregation, so repeated copies of a row (however many) collapse inside each map task
+before the shuffle, and the shuffle carries at most one row per key and task. Period
+statistics then aggregate the de-duplicated cells, again partially on the map side
+(a month collapses about 30 rows into one before its shuffle). No step hash-partitions
+raw rows on a coarse key, so neither a hot cell (the control run has one cell with a
+large share of all rows) nor a burst of copies lands in a single task.
 """
 
 from __future__ import annotations
@@ -71,7 +73,6 @@ def clean_daily_cells(raw: DataFrame, ny: int = FORCING_NY, nx: int = FORCING_NX
     """
     df = raw.where(on_grid(raw, ny, nx)).withColumn("day", utc_day("time"))
     df = df.withColumn("year", F.year("day"))
-    df = df.repartition("run_id", "year", "iy", "ix")
     latest = latest_by_key(df, ["run_id", "year", "iy", "ix", "day"], ["ingest_ts", "src_file"], ["tas", "gld"])
     return latest.select(
         "run_id",
@@ -215,7 +216,7 @@ def temperature_forcing_yearly(
     raw = _raw_between(read_table(spark, root, "daily_fields"), start, end, shift_days=shift)
     df = raw.withColumn("sday", F.date_add(utc_day("time"), shift))
     df = df.where(F.col("sday").between(to_date_lit(start), to_date_lit(end)))
-    df = df.withColumn("year", F.year("sday")).repartition("run_id", "year", "iy", "ix")
+    df = df.withColumn("year", F.year("sday"))
     latest = latest_by_key(df, ["run_id", "year", "iy", "ix", "time"], ["ingest_ts", "src_file"], ["tas"])
     v = valid("tas", TAS_FILL_AT)
     out = latest.groupBy("run_id", "year", "iy", "ix").agg(F.avg(v).alias("tas_mean"), F.count(v).alias("n_valid"))
@@ -277,12 +278,11 @@ def forcing_run_coverage(spark: SparkSession, root: str) -> DataFrame:
 
     Distinct counts are computed by stacked aggregations (rows -> distinct rows ->
     deliveries per cell-day -> cell-days -> cells -> run) instead of several
-    ``count(distinct)`` expansions. The first three levels share the (run, year,
-    cell) partitioning and run without a shuffle between them.
+    ``count(distinct)`` expansions; every level aggregates partially before its shuffle,
+    and each level is smaller than the one before.
     """
     raw = read_table(spark, root, "daily_fields")
     df = raw.withColumn("day", utc_day("time")).withColumn("year", F.year("day"))
-    df = df.repartition("run_id", "year", "iy", "ix")
     all_cols = ["run_id", "year", "iy", "ix", "day", "time", "tas", "gld", "src_file", "ingest_ts"]
     rows = df.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("n"))
     per_ingest = rows.groupBy("run_id", "year", "iy", "ix", "day", "ingest_ts").agg(

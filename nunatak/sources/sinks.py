@@ -38,12 +38,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def write_cells(df: DataFrame, path: str, order: Sequence[str] = ("time", "iy", "ix"), partition_by: str | None = "year") -> None:
     """Write a cell table ordered by time then cell, compressed, partitioned by year.
 
-    Range partitioning on the first order column gives files that each cover a time
-    span, and rows inside a file are sorted, so readers of a period touch few files.
+    Range partitioning on the full order key gives files that each cover a time span
+    (and splits a heavily used time stamp across tasks by cell), and rows inside a file
+    are sorted, so readers of a period touch few files.
     """
     # the partition column leads the sort so the writer keeps this order within files
     lead = [partition_by] if partition_by else []
-    out = df.repartitionByRange(F.col(order[0])).sortWithinPartitions(*lead, *order)
+    out = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*lead, *order)
     w = out.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(partition_by)
@@ -83,7 +84,7 @@ def upsert_by_key(
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        staged.write.mode("overwrite").partitionBy(partition_by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
         remove_own_folder(spark, staging)
