@@ -73,3 +73,14 @@ def duplicate_names(a: Sequence[str], b: Sequence[str]) -> list[str]:
     """Names present in both lists (reported when two tables are put side by side)."""
     bs = set(b)
     return [x for x in a if x in bs]
+
+
+def inverse_cdf(draws: DataFrame, dists: DataFrame) -> DataFrame:
+    """Quantiles of the draws; only uniform(loc, scale) distributions are defined."""
+    return inverse_cdf_uniform(draws, dists)
+
+
+def hstack(a: DataFrame, b: DataFrame, key: str = "id") -> DataFrame:
+    """Columns of ``b`` beside those of ``a`` by row id; ``b`` wins on shared names."""
+    shared = [c for c in a.columns if c in b.columns and c != key]
+    return a.drop(*shared).join(b, key)

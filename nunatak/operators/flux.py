@@ -64,3 +64,14 @@ def join_common(frames: Sequence[DataFrame], how: str = "left") -> DataFrame:
         common = [c for c in out.columns if c in f.columns]
         out = out.join(f, common, how)
     return out
+
+
+def sum_by_sector(df: DataFrame, keys: Sequence[str] = ("year",), sigma: str = "rss") -> DataFrame:
+    """Sum by the integer part of the sector code, RSS (or linear) sigmas."""
+    return sum_by_group(df.withColumn("sector_group", major_sector("sector")), [*keys, "sector_group"], sigma=sigma)
+
+
+def total_flux(df: DataFrame, keys: Sequence[str] = ("year",), sigma: str = "rss") -> DataFrame:
+    """Total over all sectors per key; ``sigma='sum'`` adds sigmas linearly as written."""
+    s = rss("sigma") if sigma == "rss" else F.sum("sigma")
+    return df.groupBy(*keys).agg(F.sum("val").alias("total"), s.alias("sigma"))

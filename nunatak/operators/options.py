@@ -57,3 +57,22 @@ def map_values(c, mapping: dict) -> Column:
     m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
     x = F.col(c) if isinstance(c, str) else c
     return F.coalesce(F.try_element_at(m, x), x)
+
+
+def preset_lookup(choices: DataFrame, presets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(options, unknown): presets of each (run, kind, choice) and choices with no preset.
+
+    ``choices`` holds (run_id, kind, choice); ``presets`` (kind, choice, ...) is small
+    and broadcast.
+    """
+    p = F.broadcast(presets)
+    return choices.join(p, ["kind", "choice"]), choices.join(p.select("kind", "choice").distinct(), ["kind", "choice"], "left_anti")
+
+
+def distinct_in_order(df: DataFrame, key: Column | str, pos: str) -> DataFrame:
+    """First occurrence of each key (by position), in position order."""
+    from pyspark.sql import Window
+
+    k = F.col(key) if isinstance(key, str) else key
+    w = Window.partitionBy(k).orderBy(pos)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn").orderBy(pos)

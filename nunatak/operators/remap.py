@@ -213,3 +213,22 @@ def nearest_source_index(coord, origin: float, step: float, n: int):
     f = (coord - F.lit(origin)) / F.lit(step)
     i = F.ceil(f - F.lit(0.5)).cast("int")
     return F.least(F.greatest(i, F.lit(0)), F.lit(n - 1))
+
+
+def remap_nearest(values: DataFrame, targets: DataFrame, src: GridSpec, dst: GridSpec, variables: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Nearest-neighbour remap between regular grids by index arithmetic and an equi-join."""
+    x = F.lit(dst.x0) + F.col("ix") * F.lit(dst.dx)
+    y = F.lit(dst.y0) + F.col("iy") * F.lit(dst.dy)
+    t = targets.select("iy", "ix", nearest_source_index(y, src.y0, src.dy, src.ny).alias("src_iy"), nearest_source_index(x, src.x0, src.dx, src.nx).alias("src_ix"))
+    v = values.select(*keys, F.col("iy").alias("src_iy"), F.col("ix").alias("src_ix"), *variables)
+    return t.join(v, ["src_iy", "src_ix"]).select(*keys, "iy", "ix", *variables)
+
+
+def remap_bilinear(values: DataFrame, targets: DataFrame, src: GridSpec, dst: GridSpec, variables: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Bilinear weights and their application in one call."""
+    return apply_weights(values, bilinear_weights(targets, src, dst), variables, keys)
+
+
+def remap_conservative(values: DataFrame, targets: DataFrame, src: GridSpec, dst: GridSpec, variables: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """First-order conservative remap by overlap area."""
+    return apply_weights(values, conservative_weights(targets, src, dst).drop("ox", "oy"), variables, keys)

@@ -147,3 +147,57 @@ def step_dates(start: str, end: str, step: str | None = None) -> DataFrame | Col
     """
     interval = F.expr(f"interval {step or '1 year'}")
     return F.sequence(to_date_lit(start), to_date_lit(end), interval)
+
+
+def month_sum(cells: DataFrame, values: Sequence[str], keys: Sequence[str], day: str = "day") -> DataFrame:
+    return period_stats(cells, "monthly", {v: "sum" for v in values}, keys, day)
+
+
+def month_mean(cells: DataFrame, values: Sequence[str], keys: Sequence[str], day: str = "day") -> DataFrame:
+    return period_stats(cells, "monthly", {v: "mean" for v in values}, keys, day)
+
+
+def year_sum(cells: DataFrame, values: Sequence[str], keys: Sequence[str], day: str = "day") -> DataFrame:
+    return period_stats(cells, "yearly", {v: "sum" for v in values}, keys, day)
+
+
+def year_mean(cells: DataFrame, values: Sequence[str], keys: Sequence[str], day: str = "day") -> DataFrame:
+    return period_stats(cells, "yearly", {v: "mean" for v in values}, keys, day)
+
+
+def series_over_domain(cells: DataFrame, step: str, value: str, cell_area: float, keys: Sequence[str] = ("run_id",), day: str = "day") -> DataFrame:
+    """Scalar series per step: domain mean and area-integrated total of ``value``."""
+    per = period_start(day, step)
+    return cells.groupBy(*keys, per.alias("period")).agg(
+        F.avg(value).alias("mean"), (F.sum(value) * F.lit(cell_area)).alias("total"), F.count(F.lit(1)).alias("n")
+    )
+
+
+def regular_axis(records: DataFrame, partition: Sequence[str], time: str, start=None) -> DataFrame:
+    """Record times replaced by start + t days in record order (start: first record's day)."""
+    df = record_index(records, partition, time)
+    first = F.to_date(F.min(time).over(Window.partitionBy(*partition))) if start is None else to_date_lit(start)
+    return df.withColumn("new_day", F.date_add(first, F.col("record_index")))
+
+
+def shift_time(df: DataFrame, col: str, days: int) -> DataFrame:
+    """All times shifted by ``days`` (negative = back)."""
+    c = F.col(col)
+    return df.withColumn(col, c + F.make_interval(days=F.lit(days)) if dict(df.dtypes)[col].startswith("timestamp") else F.date_add(c, days))
+
+
+def encode_time(day, ref: str, calendar: str = "standard") -> Column:
+    """Day number since ``ref`` in the given calendar ('standard' or '365_day')."""
+    from nunatak.functions.timefn import days_since, encode_365_day
+
+    if calendar == "365_day":
+        return encode_365_day(day, int(ref[:4]))
+    return days_since(day, ref)
+
+
+def decode_time(n, ref: str, calendar: str = "standard") -> Column:
+    from nunatak.functions.timefn import decode_365_day, from_days_since
+
+    if calendar == "365_day":
+        return decode_365_day(n, int(ref[:4]))
+    return from_days_since(n, ref)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from nunatak.operators.ensemble import add_defaults, bootstrap_rows, duplicate_names, inverse_cdf_uniform, latin_hypercube, to_wide
 from nunatak.operators.options import key_order, merge_layers, render_options, trim_keys, unknown_keys
 from nunatak.plans.presets import DEFAULT_CHOICES, preset_rows
-from nunatak.sources.tables import SCHEMAS, read_table
+from nunatak.functions.naming import run_id_text
+from nunatak.sources.tables import read_table
 
 PARAMS = [
     "a_glen",
@@ -65,10 +66,7 @@ DRAW_ORDER = [
 # ---------------------------------------------------------------------- run ids
 def normalize_run_id(c) -> Column:
     """Trimmed id; integer-valued numbers ('123', '123.0') become their integer text."""
-    t = F.trim(F.col(c) if isinstance(c, str) else c)
-    m = r"^([+-]?[0-9]+)(\.0*)?$"
-    as_int = F.regexp_extract(t, m, 1).try_cast("decimal(38,0)").cast("string")
-    return F.when(t.rlike(m) & as_int.isNotNull(), as_int).otherwise(t)
+    return run_id_text(c)
 
 
 # --------------------------------------------------------------- specification sets
@@ -169,17 +167,20 @@ def write_csv_indexed(df: DataFrame, path: str) -> None:
     df.select(*cols).orderBy("id").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str = "ensemble_runs") -> DataFrame:
-    """Header CSV read with the explicit schema of table ``name`` (no inference)."""
-    return spark.read.schema(SCHEMAS[name]).option("header", True).csv(path)
-
-
 def posterior_overlap(spark: SparkSession, root: str, set_name: str = "flow-calib") -> list[str]:
     """Parameter names present both in the prior set and in the posterior samples."""
     uniform, _ = param_set(read_table(spark, root, "param_specs"), set_name)
     return duplicate_names(POSTERIOR_PARAMS, list(uniform))
 
 
+def posterior_prior_overlap(spark: SparkSession, root: str, set_name: str = "flow-calib") -> DataFrame:
+    """Parameter names present in both the prior set and the posterior samples (report)."""
+    uniform, _ = param_set(read_table(spark, root, "param_specs"), set_name)
+    post = read_table(spark, root, "posterior_samples").columns
+    names = [p for p in post if p in uniform]
+    return spark.createDataFrame([(set_name, p) for p in names], "set_name string, param string")
+
+
 def posterior_bootstrap(spark: SparkSession, root: str, n: int = 10, set_name: str = "flow-calib", seed: int = 0) -> DataFrame:
     """Calibrated parameters bootstrapped from posterior samples beside LHS draws of the rest.
 

@@ -85,6 +85,11 @@ def clean_daily_cells(raw: DataFrame, ny: int = FORCING_NY, nx: int = FORCING_NX
     )
 
 
+def forcing_offgrid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered daily rows whose cell lies outside the forcing grid (the ingest quarantine)."""
+    return off_grid_rows(read_table(spark, root, "daily_fields"))
+
+
 def _clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_daily_cells(read_table(spark, root, "daily_fields"))
 
