@@ -43,7 +43,7 @@ def stack_by_position(fields: DataFrame, file_col: str, times: DataFrame, time_c
     files = fields.select(file_col).distinct().withColumn("_t", F.row_number().over(Window.orderBy(file_col)))
     recs = times.select(time_col).distinct().withColumn("_t", F.row_number().over(Window.orderBy(time_col)))
     pos = files.join(recs, "_t").drop("_t")
-    return fields.join(F.broadcast(pos), file_col).drop(file_col)
+    return fields.join(pos, file_col).drop(file_col)
 
 
 def merge_time(frames: Sequence[DataFrame]) -> DataFrame:

@@ -104,3 +104,6 @@ def block_average(
     by = F.floor((F.col(y) - F.lit(y0)) / F.lit(block)).cast("int")
     df = cells.withColumn("by", by).withColumn("bx", bx)
     return df.groupBy(*keys, "by", "bx").agg(*[F.avg(v).alias(v) for v in values], F.count(F.lit(1)).alias("n_cells"))
+
+
+meshgrid = grid_cells

@@ -71,7 +71,7 @@ def inside_cells(edges: DataFrame, y0: float, dy: float, x0: float, dx: float) -
     yc = F.lit(y0) + F.col("iy") * F.lit(dy)
     crosses = (F.col("py") > yc) != (F.col("qy") > yc)
     e = e.where(crosses)
-    xint = (F.col("qx") - F.col("px")) * (yc - F.col("py")) / (F.col("qy") - F.col("py")) + F.col("px")
+    xint = F.try_divide((F.col("qx") - F.col("px")) * (yc - F.col("py")), F.col("qy") - F.col("py")) + F.col("px")
     c = e.select("poly_id", "iy", xint.alias("xc"))
     per_row = c.groupBy("poly_id", "iy").agg(F.array_sort(F.collect_list("xc")).alias("xs"))
     # pair sorted crossings into inside intervals [x(2k), x(2k+1))
@@ -89,6 +89,11 @@ def inside_cells(edges: DataFrame, y0: float, dy: float, x0: float, dx: float) -
     return iv.select("poly_id", "iy", "ix").distinct()
 
 
+def point_in_polygon(cells: DataFrame, outlines: DataFrame, proj: LambertConformalConic, y0: float, dy: float, x0: float, dx: float) -> DataFrame:
+    """(poly_id, iy, ix) of the given grid cells whose centre lies inside an outline."""
+    return outline_cells(outlines, proj, y0, dy, x0, dx).join(cells.select("iy", "ix"), ["iy", "ix"], "left_semi")
+
+
 def outline_cells(outlines: DataFrame, proj: LambertConformalConic, y0: float, dy: float, x0: float, dx: float) -> DataFrame:
     """Cells of a regular grid whose centre lies inside each outline."""
     rings = project_vertices(clean_rings(outlines), proj)

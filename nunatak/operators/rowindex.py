@@ -23,3 +23,6 @@ def dense_index(df: DataFrame, order: str, name: str = "row_index", partitions:
     ).select("_pid", "_off")
     out = local.join(F.broadcast(offsets), "_pid")
     return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_pid", "_local", "_off")
+
+
+row_index = dense_index

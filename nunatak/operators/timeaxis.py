@@ -201,3 +201,7 @@ def decode_time(n, ref: str, calendar: str = "standard") -> Column:
     if calendar == "365_day":
         return decode_365_day(n, int(ref[:4]))
     return from_days_since(n, ref)
+
+
+period_stats_mixed = period_stats
+regular_time_axis = regular_axis

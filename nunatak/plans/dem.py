@@ -20,6 +20,7 @@ from nunatak.functions.projection import ICECAP_LCC
 from nunatak.model import DEM_BANDS, DEM_NODATA_AT, FINE_100, MAX_THICKNESS, RESOLUTIONS, SURVEY_YEARS
 from nunatak.operators.grid import centre_x, centre_y, multi_resolution
 from nunatak.operators.polygon import clean_rings, outline_cells, project_vertices
+from nunatak.sources.sinks import upsert_variables
 from nunatak.sources.tables import read_table
 
 
@@ -149,22 +150,15 @@ def bootfile_build(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def raster_band_upsert_from(existing: DataFrame, incoming: DataFrame, keys=("iy", "ix")) -> DataFrame:
-    """Add or replace the incoming variables on every row of ``existing``, matched by keys.
+def raster_band_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The 2010 surface table with the bed variable added from the bed band.
 
-    Cells only in ``incoming`` are not added; running it again gives the same rows.
+    Write the result with :func:`write_cell_version` as a new version of the table.
     """
-    new_vars = [c for c in incoming.columns if c not in keys]
-    base = existing.drop(*[c for c in new_vars if c in existing.columns])
-    return base.join(incoming, list(keys), "left")
-
-
-def raster_band_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The 2010 surface table with the bed variable added from the bed band."""
     b = clean_bands(read_table(spark, root, "dem_cells"))
     existing = b.where(F.col("band") == "usurf_2010").groupBy("iy", "ix").agg(F.max("value").alias("usurf"))
     incoming = b.where(F.col("band") == "topg").groupBy("iy", "ix").agg(F.max("value").alias("topg"))
-    return raster_band_upsert_from(existing, incoming).select("iy", "ix", "usurf", "topg")
+    return upsert_variables(existing, incoming).select("iy", "ix", "usurf", "topg")
 
 
 def glacier_area_by_outline(spark: SparkSession, root: str) -> DataFrame:
@@ -214,3 +208,19 @@ def outline_projected_xy(spark: SparkSession, root: str) -> DataFrame:
     """Outline vertices projected to the grid's Lambert conformal conic, in metres."""
     v = _outlines(spark, root).select("poly_id", "ring_id", "seq", "lon", "lat")
     return project_vertices(v, ICECAP_LCC).select("poly_id", "ring_id", "seq", "x", "y")
+
+
+def write_cell_version(df: DataFrame, path: str) -> None:
+    """Write a new version of a cell table (a fresh path, never the one being read)."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+def write_start_tables(spark: SparkSession, root: str, out_dir: str) -> None:
+    """One model start table per survey year and one per resolution, under ``out_dir``."""
+    survey_thickness(spark, root).write.mode("overwrite").partitionBy("survey_year").parquet(f"{out_dir.rstrip('/')}/survey")
+    bootfile_build(spark, root).write.mode("overwrite").partitionBy("res").parquet(f"{out_dir.rstrip('/')}/boot")
+
+
+def write_wide_cells(spark: SparkSession, root: str, path: str) -> None:
+    """Write the wide elevation cell table."""
+    dem_band_scan(spark, root).write.mode("overwrite").parquet(path)

@@ -211,7 +211,7 @@ def option_merge(spark: SparkSession, root: str) -> DataFrame:
 def unknown_option_keys(spark: SparkSession, root: str) -> DataFrame:
     """Option keys used by runs that are not in the master key list."""
     master = read_table(spark, root, "option_keys")
-    return unknown_keys(_layers(spark, root), F.broadcast(master))
+    return unknown_keys(_layers(spark, root), master)
 
 
 def option_key_order(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +225,7 @@ def option_key_usage(spark: SparkSession, root: str) -> DataFrame:
     per_run = layers.groupBy("opt_key", "run_id").agg(F.count(F.lit(1)).alias("n"))
     usage = per_run.groupBy("opt_key").agg(F.count(F.lit(1)).alias("n_runs"), F.sum("n").alias("n_rows"))
     known = read_table(spark, root, "option_keys").select(F.trim("opt_key").alias("opt_key")).distinct().withColumn("known", F.lit(True))
-    out = usage.join(F.broadcast(known), "opt_key", "left")
+    out = usage.join(known, "opt_key", "left")
     return out.select("opt_key", "n_runs", "n_rows", F.coalesce("known", F.lit(False)).alias("known")).orderBy("opt_key")
 
 
@@ -274,7 +274,7 @@ def run_scripts_from(clean: DataFrame, layers: DataFrame, master: DataFrame) ->
     )
     merged = merge_layers(base.unionByName(params))
     known = master.select(F.trim("opt_key").alias("opt_key")).distinct().withColumn("_known", F.lit(True))
-    merged = merged.join(F.broadcast(known), "opt_key", "left")
+    merged = merged.join(known, "opt_key", "left")
     rendered = merged.groupBy("run_id").agg(
         F.array_sort(F.collect_list(F.struct("first_pos", F.concat(F.lit("-"), "opt_key", F.lit(" "), "opt_value").alias("item")))).alias("_items"),
         F.count(F.lit(1)).cast("int").alias("n_options"),
@@ -291,6 +291,9 @@ def ensemble_run_scripts(spark: SparkSession, root: str) -> DataFrame:
     return run_scripts_from(clean, _layers(spark, root), read_table(spark, root, "option_keys"))
 
 
+ensemble_runs = run_scripts_from
+
+
 def write_run_scripts(scripts: DataFrame, out_dir: str, command: str = "model") -> None:
     """One shell script per run (a folder per run_id holding its text file)."""
     text = F.concat(F.lit(f"#!/bin/sh\n{command} "), F.col("args"), F.lit("\n"))

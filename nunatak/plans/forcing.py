@@ -335,3 +335,14 @@ def forcing_cells_on_grid(spark: SparkSession, root: str) -> DataFrame:
         lat.alias("lat"),
         "n_runs",
     )
+
+
+def write_period_tables(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Write the monthly and yearly forcing tables (clean cells computed once, cached)."""
+    clean = _clean(spark, root).persist()
+    try:
+        base = out_dir.rstrip("/")
+        monthly_stats(clean).withColumn("year", F.year("month")).write.mode("overwrite").partitionBy("year").parquet(f"{base}/monthly")
+        yearly_stats(clean).write.mode("overwrite").partitionBy("year").parquet(f"{base}/yearly")
+    finally:
+        clean.unpersist()

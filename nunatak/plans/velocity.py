@@ -64,3 +64,8 @@ def velocity_gap_fill(spark: SparkSession, root: str, sweeps: int = 20) -> DataF
     vel = read_table(spark, root, "velocity_cells").select("iy", "ix", valid("v_mag").alias("v_mag"))
     vel = vel.groupBy("iy", "ix").agg(F.max("v_mag").alias("v_mag"))
     return fill_gaps(vel, "v_mag", sweeps)
+
+
+def write_velocity_products(spark: SparkSession, root: str, out_dir: str) -> None:
+    """One velocity block table per resolution (partition folders res=...)."""
+    velocity_product(spark, root).write.mode("overwrite").partitionBy("res").parquet(out_dir)

@@ -133,3 +133,8 @@ def load_grids(lines: DataFrame, max_grids: int = 10_000) -> dict[str, GridSpec]
             r["lat_origin"], r["lon_central"], sp, r["pole_lon"], r["pole_lat"],
         )
     return out
+
+
+def read_option_overrides(spark, path: str) -> DataFrame:
+    """Override list text files (``name:key = value;`` lines) to (key, value) rows."""
+    return parse_option_overrides(spark.read.text(path))

@@ -88,3 +88,14 @@ def upsert_by_key(
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
         remove_own_folder(spark, staging)
+
+
+def upsert_variables(existing: DataFrame, incoming: DataFrame, keys: Sequence[str] = ("iy", "ix")) -> DataFrame:
+    """Add or replace the incoming variables on every row of ``existing``, matched by cell.
+
+    The result is a new table version (write it to a new path); cells only in
+    ``incoming`` are not added, and applying it twice gives the same rows.
+    """
+    new_vars = [c for c in incoming.columns if c not in keys]
+    base = existing.drop(*[c for c in new_vars if c in existing.columns])
+    return base.join(incoming, list(keys), "left")

@@ -105,3 +105,24 @@ def test_sector_report_products(spark, data_dir, scratch):
     paths = flux_report.write_sector_report(spark, os.path.join(data_dir, "sf0.001"), scratch)
     for p in paths.values():
         assert spark.read.parquet(p).count() >= 0
+
+
+def test_start_tables_and_products_are_written_per_key(spark, data_dir, scratch):
+    from nunatak.plans import balance, dem, velocity
+
+    root = os.path.join(data_dir, "sf0.001")
+    dem.write_start_tables(spark, root, scratch)
+    assert sorted(d for d in os.listdir(f"{scratch}/survey") if d.startswith("survey_year=")) == [
+        f"survey_year={y}" for y in (1986, 1997, 2004, 2010)
+    ]
+    assert sorted(d for d in os.listdir(f"{scratch}/boot") if d.startswith("res=")) == ["res=1000", "res=2000", "res=4000", "res=500"]
+    velocity.write_velocity_products(spark, root, f"{scratch}/vel")
+    assert any(d.startswith("res=") for d in os.listdir(f"{scratch}/vel"))
+    forcing.write_period_tables(spark, root, f"{scratch}/forcing")
+    assert spark.read.parquet(f"{scratch}/forcing/monthly").count() == forcing.monthly_forcing_stats(spark, root).count()
+    w = balance.bilinear_weights_job(spark, root)
+    balance.write_weights(w, f"{scratch}/weights")
+    assert spark.read.parquet(f"{scratch}/weights").count() == w.count()
+    dem.write_cell_version(dem.raster_band_upsert(spark, root), f"{scratch}/cells_v2")
+    again = dem.raster_band_upsert(spark, root)
+    assert as_set(spark.read.parquet(f"{scratch}/cells_v2")) == as_set(again)
