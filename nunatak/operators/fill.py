@@ -6,9 +6,10 @@ such neighbour keeps its previous value. Observed cells never change.
 
 Only missing cells change, so the observed neighbours' contribution (sum and count
 per missing cell) is computed once; each sweep then moves only the missing cells'
-values to their missing neighbours. Lineage is cut with a reliable checkpoint in the
-shared checkpoint folder every few sweeps, so a lost executor recomputes at most a
-few sweeps.
+values to their missing neighbours, as one exploded message table and one
+aggregation (the plan grows by one shuffle per sweep). Lineage is cut with a reliable
+checkpoint in the shared checkpoint folder every few sweeps, so a lost executor
+recomputes at most those sweeps.
 """
 
 from __future__ import annotations
@@ -28,7 +29,32 @@ def _spread(df: DataFrame, value: str) -> DataFrame:
     return e.select((F.col("iy") + F.col("o.dy")).alias("iy"), (F.col("ix") + F.col("o.dx")).alias("ix"), F.col(value).alias("v"))
 
 
-def fill_gaps(cells: DataFrame, value: str, sweeps: int, checkpoint_every: int = 5) -> DataFrame:
+def _sweep(state: DataFrame, value: str) -> DataFrame:
+    """One sweep as a single aggregation: each missing cell sends its own row to itself
+    and its current value (if any) to its four neighbours; rows without a self message
+    (neighbours that are not missing cells) are dropped."""
+    msgs = F.array(
+        F.struct(F.lit(0).alias("dy"), F.lit(0).alias("dx"), F.lit(True).alias("own")),
+        *[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"), F.lit(False).alias("own")) for dy, dx in _NEIGHBOURS],
+    )
+    m = state.select("iy", "ix", "fs", "fn", value, F.explode(msgs).alias("m"))
+    own = F.col("m.own")
+    m = m.where(own | F.col(value).isNotNull())
+    g = m.groupBy((F.col("iy") + F.col("m.dy")).alias("iy"), (F.col("ix") + F.col("m.dx")).alias("ix")).agg(
+        F.max(F.when(own, F.lit(1))).alias("_own"),
+        F.max(F.when(own, F.col("fs"))).alias("fs"),
+        F.max(F.when(own, F.col("fn"))).alias("fn"),
+        F.max(F.when(own, F.col(value))).alias("_prev"),
+        F.sum(F.when(~own, F.col(value))).alias("ds"),
+        F.count(F.when(~own, F.col(value))).alias("dn"),
+    )
+    g = g.where(F.col("_own") == 1)
+    total_n = F.col("fn") + F.col("dn")
+    mean = (F.col("fs") + F.coalesce("ds", F.lit(0.0))) / total_n
+    return g.select("iy", "ix", "fs", "fn", F.when(total_n > 0, mean).otherwise(F.col("_prev")).alias(value))
+
+
+def fill_gaps(cells: DataFrame, value: str, sweeps: int, checkpoint_every: int = 10) -> DataFrame:
     """(iy, ix, value, filled) after ``sweeps`` sweeps; ``cells`` has one row per cell."""
     missing = cells.where(F.col(value).isNull()).select("iy", "ix")
     observed = cells.where(F.col(value).isNotNull())
@@ -44,11 +70,7 @@ def fill_gaps(cells: DataFrame, value: str, sweeps: int, checkpoint_every: int =
     )
     state = reliable_checkpoint(state)
     for k in range(1, sweeps + 1):
-        dyn = _spread(state, value).groupBy("iy", "ix").agg(F.sum("v").alias("ds"), F.count("v").alias("dn"))
-        nxt = state.join(dyn, ["iy", "ix"], "left")
-        total_n = F.col("fn") + F.coalesce("dn", F.lit(0))
-        mean = (F.col("fs") + F.coalesce("ds", F.lit(0.0))) / total_n
-        state = nxt.select("iy", "ix", "fs", "fn", F.when(total_n > 0, mean).otherwise(F.col(value)).alias(value))
+        state = _sweep(state, value)
         if k % checkpoint_every == 0 or k == sweeps:
             state = reliable_checkpoint(state)
     filled = state.select("iy", "ix", value, F.lit(True).alias("filled"))
