@@ -141,3 +141,20 @@ def balance_remap_nearest(spark: SparkSession, root: str) -> DataFrame:
     return full.join(src, ["year", "src_iy", "src_ix"], "left").select(
         "year", "iy", "ix", "src_iy", "src_ix", "climatic_mass_balance"
     )
+
+
+def write_balance_forcing(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the weight table once, then the yearly forcing from it, ordered by time.
+
+    The weights are written first and read back, so every year of the forcing uses
+    that one table (and later jobs can reuse it).
+    """
+    from nunatak.sources.sinks import write_cells
+
+    base = out_dir.rstrip("/")
+    paths = {"weights": f"{base}/weights", "forcing": f"{base}/forcing"}
+    write_weights(bilinear_weights_job(spark, root), paths["weights"])
+    weights = spark.read.parquet(paths["weights"])
+    forcing = balance_forcing_from(remap_bilinear_years(annual_balance(spark, root), weights))
+    write_cells(forcing, paths["forcing"], order=("time", "iy", "ix"), partition_by="year")
+    return paths

@@ -141,6 +141,16 @@ def ensemble_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return _clean_runs(spark, root)[1]
 
 
+def write_clean_ensemble(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the clean ensemble table and its quarantine under ``out_dir``."""
+    clean, quarantine = _clean_runs(spark, root)
+    base = out_dir.rstrip("/")
+    paths = {"clean": f"{base}/ensemble", "quarantine": f"{base}/quarantine"}
+    clean.write.mode("overwrite").parquet(paths["clean"])
+    quarantine.write.mode("overwrite").parquet(paths["quarantine"])
+    return paths
+
+
 # ----------------------------------------------------------------------- drawing
 def draw_ensemble(spark: SparkSession, specs: DataFrame, set_name: str, n: int, seed: int = 0, skip=()) -> DataFrame:
     """Latin hypercube over the set's uniform parameters plus the set's other defaults."""

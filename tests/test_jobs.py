@@ -126,3 +126,22 @@ def test_start_tables_and_products_are_written_per_key(spark, data_dir, scratch)
     dem.write_cell_version(dem.raster_band_upsert(spark, root), f"{scratch}/cells_v2")
     again = dem.raster_band_upsert(spark, root)
     assert as_set(spark.read.parquet(f"{scratch}/cells_v2")) == as_set(again)
+
+
+def test_balance_forcing_written_from_one_weight_table(spark, data_dir, scratch):
+    from nunatak.plans import balance
+
+    root = os.path.join(data_dir, "sf0.001")
+    paths = balance.write_balance_forcing(spark, root, scratch)
+    got = spark.read.parquet(paths["forcing"]).select("year", "iy", "ix", "time", "time_lo", "time_hi", "climatic_mass_balance")
+    assert as_set(got) == as_set(balance.balance_forcing_build(spark, root))
+
+
+def test_clean_ensemble_written_with_quarantine(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    paths = ensembles.write_clean_ensemble(spark, root, scratch)
+    clean = spark.read.parquet(paths["clean"])
+    q = spark.read.parquet(paths["quarantine"])
+    raw_ids = read_table(spark, root, "ensemble_runs").select(ensembles.normalize_run_id("id")).distinct().count()
+    assert clean.select("run_id").distinct().count() == clean.count()
+    assert clean.count() + q.select("run_id").distinct().count() == raw_ids
