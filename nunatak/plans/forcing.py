@@ -24,7 +24,6 @@ from nunatak.functions.timefn import (
     days_since,
     decode_365_day,
     encode_365_day,
-    first_of_year,
     to_date_lit,
     utc_day,
     utc_midnight,

@@ -4,20 +4,9 @@ import os
 
 import pytest
 
-from nunatak.plans import balance, dem, ensembles, flux_report, forcing, forcing_jobs, forcing_remap, grids, velocity
+from nunatak.jobs import JOBS
 from nunatak.plans import reference_sql, reference_sql_names
 from nunatak.plans.compare import compare
-from nunatak.streaming import daily_stream
-
-JOBS = {
-    "bilinear_weights": balance.bilinear_weights_job,
-    "daily_forcing_stream": daily_stream.daily_forcing_stream,
-    "forcing_by_year_batches": forcing_jobs.forcing_by_year_batches,
-}
-for _m in (balance, dem, ensembles, flux_report, forcing, forcing_remap, grids, velocity):
-    for _n in reference_sql_names():
-        if _n not in JOBS and hasattr(_m, _n):
-            JOBS[_n] = getattr(_m, _n)
 
 # fixed-size grid jobs: their output does not depend on the scale, run them once
 GRID_ONLY = {"cell_centres_lonlat", "cell_corner_bounds", "rotated_pole_coords", "grid_descriptor_parse", "grid_size_at_resolution"}
