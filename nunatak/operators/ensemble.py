@@ -15,18 +15,35 @@ from pyspark.sql import functions as F
 from nunatak.operators.rowindex import dense_index
 
 
+# Expected rows per ranking group of the Latin hypercube (groups are filled uniformly).
+LHS_ROWS_PER_GROUP = 200_000
+
+
 def latin_hypercube(spark: SparkSession, params: Sequence[str], n: int, seed: int = 0) -> DataFrame:
     """Long table (id, param, u): for each parameter one point in each 1/n stratum.
 
-    Strata are permuted independently per parameter by ranking a random key; the
-    window is partitioned by parameter, so the k permutations run in parallel.
+    Each (id, parameter) row gets a uniform random key ``_r``; the strata of a parameter
+    are the ranks of its keys. Ranks are computed without holding a parameter in one
+    task: the key range [0, 1) is cut into ``g`` equal slices (``g`` grows with ``n`` so
+    that a slice holds about ``LHS_ROWS_PER_GROUP`` rows), rows are numbered inside their
+    (parameter, slice) group, and a small table of slice counts gives each slice's
+    offset. Slice and rank are functions of the drawn values only, and ``rand`` is
+    seeded per partition of the generated rows, so a recomputed task draws and ranks
+    the same values.
     """
+    groups = max(1, n // LHS_ROWS_PER_GROUP)
     ids = spark.range(n).select(F.col("id").cast("int").alias("id"))
     plist = F.array(*[F.lit(p) for p in params])
     df = ids.select("id", F.explode(plist).alias("param"))
     df = df.withColumn("_r", F.rand(seed)).withColumn("_u", F.rand(seed + 7919))
-    k = F.row_number().over(Window.partitionBy("param").orderBy("_r", "id")) - 1
-    return df.withColumn("u", (k + F.col("_u")) / F.lit(n)).select("id", "param", "u")
+    df = df.withColumn("_s", F.least(F.floor(F.col("_r") * F.lit(groups)).cast("int"), F.lit(groups - 1)))
+    counts = df.groupBy("param", "_s").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("param").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("param", "_s", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("param", "_s").orderBy("_r", "id")) - 1
+    ranked = df.withColumn("_k", local).join(offsets, ["param", "_s"])
+    k = F.col("_off") + F.col("_k")
+    return ranked.select("id", "param", ((k + F.col("_u")) / F.lit(n)).alias("u"))
 
 
 def inverse_cdf_uniform(draws: DataFrame, dists: DataFrame) -> DataFrame:

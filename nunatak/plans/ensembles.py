@@ -184,11 +184,48 @@ def posterior_overlap(spark: SparkSession, root: str, set_name: str = "flow-cali
 
 
 def posterior_prior_overlap(spark: SparkSession, root: str, set_name: str = "flow-calib") -> DataFrame:
-    """Parameter names present in both the prior set and the posterior samples (report)."""
+    """Per parameter present in both the prior set and the posterior samples: how the
+    posterior sits in the prior range.
+
+    These are the names on which the posterior columns replace the prior draws in
+    :func:`posterior_bootstrap`. For each, the prior range [loc, loc + scale] beside
+    the posterior samples' count, least, greatest and mean value and how many samples
+    fall inside the prior range. The samples are stacked to (param, value) and reduced
+    by one grouped aggregation (partial aggregation before the shuffle); the prior
+    ranges are literals of the plan (a checked, fixed-size dimension table).
+    """
     uniform, _ = param_set(read_table(spark, root, "param_specs"), set_name)
-    post = read_table(spark, root, "posterior_samples").columns
-    names = [p for p in post if p in uniform]
-    return spark.createDataFrame([(set_name, p) for p in names], "set_name string, param string")
+    post = read_table(spark, root, "posterior_samples")
+    names = [p for p in post.columns if p in uniform]
+    if not names:
+        return spark.createDataFrame(
+            [], "set_name string, param string, prior_lo double, prior_hi double, n_samples bigint, "
+            "post_min double, post_max double, post_mean double, n_inside bigint"
+        )
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(p).alias("param"),
+                F.col(p).alias("value"),
+                F.lit(float(uniform[p][0])).alias("lo"),
+                F.lit(float(uniform[p][0]) + float(uniform[p][1])).alias("hi"),
+            )
+            for p in names
+        ]
+    )
+    long = post.select(F.explode(pairs).alias("s")).select("s.*")
+    inside = F.col("value").between(F.col("lo"), F.col("hi"))
+    out = long.groupBy("param", "lo", "hi").agg(
+        F.count("value").alias("n_samples"),
+        F.min("value").alias("post_min"),
+        F.max("value").alias("post_max"),
+        F.avg("value").alias("post_mean"),
+        F.count(F.when(inside, F.lit(1))).alias("n_inside"),
+    )
+    return out.select(
+        F.lit(set_name).alias("set_name"), "param", F.col("lo").alias("prior_lo"), F.col("hi").alias("prior_hi"),
+        "n_samples", "post_min", "post_max", "post_mean", "n_inside",
+    )
 
 
 def posterior_bootstrap(spark: SparkSession, root: str, n: int = 10, set_name: str = "flow-calib", seed: int = 0) -> DataFrame:

@@ -236,6 +236,26 @@ def test_dense_index_is_a_permutation(spark):
     assert [i for _, i in got] == list(range(len(got)))
 
 
+def test_dense_index_follows_key_order_over_many_partitions(spark):
+    # enough rows for adaptive execution to coalesce the range partitions
+    df = spark.range(0, 60000, 3).select((F.col("id") * -1).alias("k"), F.col("id").alias("v"))
+    got = sorted((r.k, r.row_index) for r in dense_index(df, "k", partitions=37).collect())
+    assert [i for _, i in got] == list(range(20000))
+
+
+@pytest.mark.parametrize("per_group", [7, 200_000])
+def test_latin_hypercube_strata_with_several_ranking_groups(spark, monkeypatch, per_group):
+    import nunatak.operators.ensemble as ensemble
+
+    monkeypatch.setattr(ensemble, "LHS_ROWS_PER_GROUP", per_group)
+    n = 400
+    long = ensemble.latin_hypercube(spark, ["p", "q"], n, seed=11).collect()
+    for p in "pq":
+        assert sorted(int(r.u * n) for r in long if r.param == p) == list(range(n))
+    again = ensemble.latin_hypercube(spark, ["p", "q"], n, seed=11).collect()
+    assert sorted(map(tuple, long)) == sorted(map(tuple, again))
+
+
 def test_parameter_sweep_order():
     from nunatak.session import local_session
 
