@@ -9,7 +9,7 @@ run, so no group grows beyond the options of one run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nunatak.operators.ensemble import add_defaults, bootstrap_rows, duplicate_names, inverse_cdf_uniform, latin_hypercube, to_wide
@@ -114,8 +114,11 @@ def clean_ensemble(runs: DataFrame, defaults: dict) -> tuple[DataFrame, DataFram
         "climate_file",
         *PARAMS,
     ).distinct()
-    n_rows = F.count(F.lit(1)).over(Window.partitionBy("run_id"))
-    df = df.withColumn("_n", n_rows)
+    # distinct variants per run id: an aggregate joined back (partial counts before the
+    # shuffle, and a hot id is split by the adaptive skew join) rather than a window
+    # that would hold every row of one id in one task
+    variants = df.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))
+    df = df.join(variants, "run_id")
     accepted = F.col("climate").isin(*ACCEPTED_CLIMATES)
     reason = F.when(F.col("_n") > 1, F.lit("conflicting run_id")).when(~accepted, F.lit("climate not accepted"))
     df = df.withColumn("reason", reason).drop("_n")

@@ -78,6 +78,10 @@ def upsert_by_key(
     else:
         merged_in = incoming
     merged = latest_by_key(merged_in, list(keys), list(order), payload).select(*incoming.columns)
+    # range-cluster on (partition, key) so that each task writes into few partition
+    # folders and a large partition is still spread over several tasks
+    rest = [F.col(k) for k in keys if k != partition_by]
+    merged = merged.repartitionByRange(F.col(partition_by), *rest).sortWithinPartitions(partition_by)
     staging = scratch_path(spark, "upsert-staging")
     merged.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
     staged = spark.read.parquet(staging).select(*incoming.columns)
