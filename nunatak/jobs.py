@@ -84,6 +84,7 @@ JOBS: dict[str, Job] = {
         "forcing_offgrid_rows": forcing.forcing_offgrid_rows,
         "unknown_preset_choices": ensembles.unknown_preset_choices,
         "posterior_prior_overlap": ensembles.posterior_prior_overlap,
+        "forcing_anomalies": forcing.forcing_anomalies,
 }
 
 

@@ -82,6 +82,25 @@ def month_climatology(
     return out.select(keys[0], "month_of_year", *keys[1:], *values, "n_months")
 
 
+def month_anomaly(
+    monthly: DataFrame, values: Sequence[str], keys: Sequence[str] = ("run_id", "iy", "ix"), month: str = "month"
+) -> DataFrame:
+    """Each monthly value minus the multi-year mean of its calendar month (per key).
+
+    The mean is a window over (key, calendar month): one group holds one cell's values
+    of one calendar month, at most one per year, so no group grows with the number of
+    cells or runs. ``n_months`` is the number of months in that mean.
+    """
+    w = Window.partitionBy(keys[0], F.month(month), *keys[1:])
+    return monthly.select(
+        keys[0],
+        month,
+        *keys[1:],
+        *[(F.col(v) - F.avg(v).over(w)).alias(f"{v}_anomaly") for v in values],
+        F.count(F.lit(1)).over(w).alias("n_months"),
+    )
+
+
 def reduce_dim(df: DataFrame, keep: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Average away every key not in ``keep`` (a degenerate dimension) and drop it."""
     return df.groupBy(*keep).agg(*[F.avg(v).alias(v) for v in values])

@@ -31,6 +31,7 @@ from nunatak.functions.timefn import (
 from nunatak.operators.dedup import latest_by_key
 from nunatak.operators.timeaxis import (
     add_time_bounds,
+    month_anomaly,
     month_climatology,
     period_stats,
     record_index,
@@ -131,6 +132,17 @@ def monthly_climatology(spark: SparkSession, root: str) -> DataFrame:
     return month_climatology(monthly_forcing_stats(spark, root), VALUES, CELL_KEYS)
 
 
+def forcing_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly forcing minus the run's multi-year mean of the same calendar month, per cell.
+
+    Starts from the monthly statistics (clean daily cells, monthly sum of mass flux and
+    mean temperature); the anomaly of a month is its value minus the mean over all
+    years of that calendar month for the same run and cell. Shows where and when a run
+    departs from its own seasonal cycle.
+    """
+    return month_anomaly(monthly_forcing_stats(spark, root), VALUES, CELL_KEYS)
+
+
 def climatology_tiling(spark: SparkSession, root: str, start: str = "2008-01-01", end: str = "2108-01-01") -> DataFrame:
     """Prognostic forcing: the twelve monthly climatology values repeated over [start, end)."""
     clim = monthly_climatology(spark, root)
