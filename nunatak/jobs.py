@@ -85,6 +85,7 @@ JOBS: dict[str, Job] = {
         "unknown_preset_choices": ensembles.unknown_preset_choices,
         "posterior_prior_overlap": ensembles.posterior_prior_overlap,
         "forcing_anomalies": forcing.forcing_anomalies,
+        "balance_gap_fill": balance.balance_gap_fill,
 }
 
 

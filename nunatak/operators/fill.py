@@ -14,6 +14,8 @@ recomputes at most those sweeps.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,16 @@ from nunatak.session import reliable_checkpoint
 _NEIGHBOURS = [(1, 0), (-1, 0), (0, 1), (0, -1)]
 
 
-def _spread(df: DataFrame, value: str) -> DataFrame:
-    """Each valued cell sent to its four neighbours as (iy, ix, value)."""
+def _spread(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
+    """Each valued cell sent to its four neighbours as (groups..., iy, ix, value)."""
     offs = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in _NEIGHBOURS])
-    e = df.where(F.col(value).isNotNull()).select("iy", "ix", value, F.explode(offs).alias("o"))
-    return e.select((F.col("iy") + F.col("o.dy")).alias("iy"), (F.col("ix") + F.col("o.dx")).alias("ix"), F.col(value).alias("v"))
+    e = df.where(F.col(value).isNotNull()).select(*groups, "iy", "ix", value, F.explode(offs).alias("o"))
+    return e.select(
+        *groups, (F.col("iy") + F.col("o.dy")).alias("iy"), (F.col("ix") + F.col("o.dx")).alias("ix"), F.col(value).alias("v")
+    )
 
 
-def _sweep(state: DataFrame, value: str) -> DataFrame:
+def _sweep(state: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     """One sweep as a single aggregation: each missing cell sends its own row to itself
     and its current value (if any) to its four neighbours; rows without a self message
     (neighbours that are not missing cells) are dropped."""
@@ -37,10 +41,10 @@ def _sweep(state: DataFrame, value: str) -> DataFrame:
         F.struct(F.lit(0).alias("dy"), F.lit(0).alias("dx"), F.lit(True).alias("own")),
         *[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"), F.lit(False).alias("own")) for dy, dx in _NEIGHBOURS],
     )
-    m = state.select("iy", "ix", "fs", "fn", value, F.explode(msgs).alias("m"))
+    m = state.select(*groups, "iy", "ix", "fs", "fn", value, F.explode(msgs).alias("m"))
     own = F.col("m.own")
     m = m.where(own | F.col(value).isNotNull())
-    g = m.groupBy((F.col("iy") + F.col("m.dy")).alias("iy"), (F.col("ix") + F.col("m.dx")).alias("ix")).agg(
+    g = m.groupBy(*groups, (F.col("iy") + F.col("m.dy")).alias("iy"), (F.col("ix") + F.col("m.dx")).alias("ix")).agg(
         F.max(F.when(own, F.lit(1))).alias("_own"),
         F.max(F.when(own, F.col("fs"))).alias("fs"),
         F.max(F.when(own, F.col("fn"))).alias("fn"),
@@ -51,28 +55,36 @@ def _sweep(state: DataFrame, value: str) -> DataFrame:
     g = g.where(F.col("_own") == 1)
     total_n = F.col("fn") + F.col("dn")
     mean = (F.col("fs") + F.coalesce("ds", F.lit(0.0))) / total_n
-    return g.select("iy", "ix", "fs", "fn", F.when(total_n > 0, mean).otherwise(F.col("_prev")).alias(value))
+    return g.select(*groups, "iy", "ix", "fs", "fn", F.when(total_n > 0, mean).otherwise(F.col("_prev")).alias(value))
+
 
+def fill_gaps(
+    cells: DataFrame, value: str, sweeps: int, checkpoint_every: int = 10, groups: Sequence[str] = ()
+) -> DataFrame:
+    """(groups..., iy, ix, value, filled) after ``sweeps`` sweeps.
 
-def fill_gaps(cells: DataFrame, value: str, sweeps: int, checkpoint_every: int = 10) -> DataFrame:
-    """(iy, ix, value, filled) after ``sweeps`` sweeps; ``cells`` has one row per cell."""
-    missing = cells.where(F.col(value).isNull()).select("iy", "ix")
+    ``cells`` has one row per cell (per cell and group when ``groups`` names key
+    columns such as a year: each group is a separate field, filled on its own).
+    """
+    groups = list(groups)
+    keys = [*groups, "iy", "ix"]
+    missing = cells.where(F.col(value).isNull()).select(*keys)
     observed = cells.where(F.col(value).isNotNull())
     fixed = (
-        _spread(observed, value)
-        .join(missing, ["iy", "ix"], "left_semi")
-        .groupBy("iy", "ix")
+        _spread(observed, value, groups)
+        .join(missing, keys, "left_semi")
+        .groupBy(*keys)
         .agg(F.sum("v").alias("fs"), F.count("v").alias("fn"))
     )
-    state = missing.join(fixed, ["iy", "ix"], "left").select(
-        "iy", "ix", F.coalesce("fs", F.lit(0.0)).alias("fs"), F.coalesce("fn", F.lit(0)).alias("fn"),
+    state = missing.join(fixed, keys, "left").select(
+        *keys, F.coalesce("fs", F.lit(0.0)).alias("fs"), F.coalesce("fn", F.lit(0)).alias("fn"),
         F.lit(None).cast("double").alias(value),
     )
     state = reliable_checkpoint(state)
     for k in range(1, sweeps + 1):
-        state = _sweep(state, value)
+        state = _sweep(state, value, groups)
         if k % checkpoint_every == 0 or k == sweeps:
             state = reliable_checkpoint(state)
-    filled = state.select("iy", "ix", value, F.lit(True).alias("filled"))
-    kept = observed.select("iy", "ix", value, F.lit(False).alias("filled"))
+    filled = state.select(*keys, value, F.lit(True).alias("filled"))
+    kept = observed.select(*keys, value, F.lit(False).alias("filled"))
     return kept.unionByName(filled)

@@ -284,6 +284,20 @@ def test_gap_fill_two_sweeps(spark):
     assert out[(0, 0)] == (1.0, False) and out[(5, 5)] == (None, True)
 
 
+def test_gap_fill_keeps_groups_apart(spark):
+    # the same strip in two years: year 1 has a value at (0,0), year 2 only at (0,3);
+    # a null observed row and a lone missing cell are the odd rows
+    data = [(1, 0, 0, 1.0), (1, 0, 1, None), (1, 0, 2, None), (2, 0, 0, None), (2, 0, 1, None), (2, 0, 3, 8.0), (2, 7, 7, None)]
+    df = spark.createDataFrame(data, "year int, iy int, ix int, v double")
+    out = {(r.year, r.iy, r.ix): (r.v, r.filled) for r in fill_gaps(df, "v", 3, groups=["year"]).collect()}
+    # year 1: sweep 1 (0,1)=1; sweep 2 (0,2)=1, (0,1)=mean(1, None)=1; sweep 3 stays 1
+    assert out[(1, 0, 1)] == (1.0, True) and out[(1, 0, 2)] == (1.0, True)
+    # year 2: (0,3) is not an edge neighbour of (0,1) and there is no (0,2): (0,0), (0,1) stay null
+    assert out[(2, 0, 0)] == (None, True) and out[(2, 0, 1)] == (None, True)
+    assert out[(2, 0, 3)] == (8.0, False) and out[(2, 7, 7)] == (None, True)
+    assert len(out) == len(data)
+
+
 # ------------------------------------------------------------------------ descriptors
 def test_descriptor_parse_quotes_comments_and_stray_comma(spark):
     lines = [
