@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 from nunatak.sources.descriptors import GridSpec
 
-BROADCAST_MAX_ROWS = 4_000_000
+# Largest weight table broadcast to every executor: about 2 M rows of (dst_iy, dst_ix,
+# src_iy, src_ix, w, ox, oy), some 80 MB as a hashed relation; larger tables are joined
+# by a shuffle on the source cell instead.
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def maybe_broadcast(df: DataFrame, rows_bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -70,7 +70,8 @@ def upsert_by_key(
     include ``partition_by``.
     """
     payload = [c for c in incoming.columns if c not in keys and c not in order]
-    if path_exists(spark, path):
+    exists = path_exists(spark, path)
+    if exists:
         current = spark.read.parquet(path)
         touched = incoming.select(partition_by).distinct()
         current = current.join(F.broadcast(touched), partition_by, "left_semi").select(*incoming.columns)
@@ -82,6 +83,10 @@ def upsert_by_key(
     # folders and a large partition is still spread over several tasks
     rest = [F.col(k) for k in keys if k != partition_by]
     merged = merged.repartitionByRange(F.col(partition_by), *rest).sortWithinPartitions(partition_by)
+    if not exists:
+        # a new table: nothing is read from the target, so it is written in place
+        merged.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        return
     staging = scratch_path(spark, "upsert-staging")
     merged.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
     staged = spark.read.parquet(staging).select(*incoming.columns)
