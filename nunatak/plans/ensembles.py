@@ -175,9 +175,14 @@ def latin_hypercube_draw(spark: SparkSession, root: str, set_name: str = DEFAULT
 
 
 def write_csv_indexed(df: DataFrame, path: str) -> None:
-    """Header CSV with the 0-based ``id`` column first, ordered by id, one file."""
+    """Header CSV with the 0-based ``id`` column first, ordered by id.
+
+    The rows are range-partitioned on ``id``, so the part files (each with its header)
+    follow each other in id order and a large ensemble is written by several tasks;
+    a small one ends up in one part after adaptive coalescing.
+    """
     cols = ["id", *[c for c in df.columns if c != "id"]]
-    df.select(*cols).orderBy("id").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.select(*cols).orderBy("id").write.mode("overwrite").option("header", True).csv(path)
 
 
 def posterior_overlap(spark: SparkSession, root: str, set_name: str = "flow-calib") -> list[str]:

@@ -89,6 +89,22 @@ def test_ensemble_csv_round_trip(spark, data_dir, scratch):
     back = spark.read.option("header", True).option("inferSchema", True).csv(f"{scratch}/ens")
     assert back.columns[0] == "id" and back.count() == 12
     assert sorted(r.id for r in back.collect()) == list(range(12))
+    got = {r.id: tuple(r)[1:] for r in back.collect()}
+    for r in draw.collect():
+        assert all(abs(a - b) <= 1e-12 * max(1.0, abs(a)) if isinstance(a, float) else a == b for a, b in zip(tuple(r)[1:], got[r.id]))
+
+
+def test_ensemble_csv_parts_follow_id_order(spark, scratch):
+    df = spark.range(0, 3000).select(F.col("id").cast("int").alias("id"), (F.col("id") * 0.5).alias("v"))
+    ensembles.write_csv_indexed(df.repartition(7), f"{scratch}/big")
+    parts = sorted(f for f in os.listdir(f"{scratch}/big") if f.startswith("part-"))
+    ids = []
+    for f in parts:
+        with open(f"{scratch}/big/{f}") as fh:
+            lines = fh.read().splitlines()
+        assert lines[0] == "id,v"
+        ids += [int(x.split(",")[0]) for x in lines[1:]]
+    assert ids == list(range(3000))
 
 
 def test_run_scripts_one_per_run(spark, data_dir, scratch):
