@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nunatak.operators.rowindex import dense_index
@@ -38,10 +38,11 @@ def stack_by_position(fields: DataFrame, file_col: str, times: DataFrame, time_c
     """The t-th input (files sorted by name) becomes the t-th record of ``times``.
 
     ``fields`` has a file-name column; ``times`` lists record times. Both sides are
-    ranked (bounded by the number of files and records) and joined on the rank.
+    ranked by a distributed dense index (no single-task window over all files) and
+    joined on the rank.
     """
-    files = fields.select(file_col).distinct().withColumn("_t", F.row_number().over(Window.orderBy(file_col)))
-    recs = times.select(time_col).distinct().withColumn("_t", F.row_number().over(Window.orderBy(time_col)))
+    files = dense_index(fields.select(file_col).distinct(), file_col, "_t")
+    recs = dense_index(times.select(time_col).distinct(), time_col, "_t")
     pos = files.join(recs, "_t").drop("_t")
     return fields.join(pos, file_col).drop(file_col)
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nunatak.session import reliable_checkpoint
+
 
 def unpivot_years(wide: DataFrame, years: Sequence[int], keys: Sequence[str], value_prefix: str = "y", sigma_prefix: str = "s") -> DataFrame:
     """Wide (value, sigma) column pairs per year to rows (keys..., year, val, sigma)."""
@@ -40,18 +42,38 @@ def sum_by_group(df: DataFrame, keys: Sequence[str], sigma: str = "rss") -> Data
 def running_total(df: DataFrame, partition: Sequence[str] | None, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Cumulative sums in ``order``; a row whose own value is null stays null.
 
-    With ``partition=None`` the running sum crosses all groups (a single ordered pass,
-    meant for small tables); normally the partition is the sector group, whose size
-    is bounded by the number of years.
+    Normally the partition is the sector group, whose size is bounded by the number of
+    years. With ``partition=None`` the running sum crosses all groups; it is then
+    computed without a single-task window: the rows are range-partitioned on ``order``,
+    each partition keeps its own running sums, and the totals of the partitions before
+    it (a table with one row per partition) are added.
     """
-    w = Window.orderBy(*order) if partition is None else Window.partitionBy(*partition).orderBy(*order)
-    w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if partition is None:
+        return _global_running_total(df, order, cols)
+    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = df
     for c in cols:
         out = out.withColumn(f"cum_{c}", F.when(F.col(c).isNotNull(), F.sum(c).over(w)))
     return out
 
 
+def _global_running_total(df: DataFrame, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(o) for o in order]).sortWithinPartitions(*order)
+    # the partition id is stored before it is read by two branches (see rowindex)
+    tagged = reliable_checkpoint(ranged.withColumn("_pid", F.spark_partition_id()))
+    local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = tagged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0.0)).alias(f"_o_{c}") for c in cols])
+    # one row per partition: bounded by the partition count
+    out = tagged.join(F.broadcast(offsets), "_pid")
+    for c in cols:
+        out = out.withColumn(f"cum_{c}", F.when(F.col(c).isNotNull(), F.sum(c).over(local) + F.col(f"_o_{c}")))
+    return out.drop("_pid", *[f"_o_{c}" for c in cols])
+
+
 def sigma_band(val="val", sigma="sigma") -> tuple[Column, Column]:
     """Lower and upper one-sigma band."""
     return F.col(val) - F.col(sigma), F.col(val) + F.col(sigma)

@@ -186,6 +186,18 @@ def test_rss_and_group_sums(spark):
     assert spark.createDataFrame([(3.0,), (4.0,)], "s double").select(rss("s")).first()[0] == 5.0
 
 
+def test_running_total_over_all_rows_matches_a_plain_loop(spark):
+    # odd rows: nulls at the start, in the middle and at the end of the order
+    vals = [None if k % 7 in (0, 3) else float(k % 11) - 4.0 for k in range(500)]
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(vals)], "year int, val double")
+    got = {r.year: r.cum_val for r in running_total(df.repartition(5), None, ["year"], ["val"]).collect()}
+    acc, want = 0.0, {}
+    for k, v in enumerate(vals):
+        acc += v or 0.0
+        want[k] = None if v is None else acc
+    assert got == want
+
+
 def test_running_total_keeps_missing_and_continues(spark):
     df = spark.createDataFrame([(1, 2000, 1.0), (1, 2001, None), (1, 2002, 2.0), (2, 2000, 5.0)], "g int, year int, val double")
     out = {(r.g, r.year): r.cum_val for r in running_total(df, ["g"], ["year"], ["val"]).collect()}
