@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def job_statement(name: str) -> str | None:
     """DuckDB SQL stating what job ``name`` returns, when such a statement exists.
 
     The SQL reads the input tables as views under their own names; the tests run it
@@ -20,6 +20,6 @@ def reference_sql(name: str) -> str | None:
     return f.read_text() if f.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def statement_names() -> list[str]:
     d = resources.files("nunatak.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in d.iterdir() if p.name.endswith(".sql"))
