@@ -90,13 +90,12 @@ def upsert_by_key(
     staging = scratch_path(spark, "upsert-staging")
     merged.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
     staged = spark.read.parquet(staging).select(*incoming.columns)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-        remove_own_folder(spark, staging)
+    # dynamic overwrite as an option of this write only: other jobs of the session
+    # (concurrent batches) keep their own overwrite mode
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+    # the staging copy is removed only after the swap succeeded, so a failed swap
+    # leaves the merged rows of the touched partitions in place for a rerun or a look
+    remove_own_folder(spark, staging)
 
 
 def upsert_variables(existing: DataFrame, incoming: DataFrame, keys: Sequence[str] = ("iy", "ix")) -> DataFrame:

@@ -161,3 +161,16 @@ def test_clean_ensemble_written_with_quarantine(spark, data_dir, scratch):
     raw_ids = read_table(spark, root, "ensemble_runs").select(ensembles.normalize_run_id("id")).distinct().count()
     assert clean.select("run_id").distinct().count() == clean.count()
     assert clean.count() + q.select("run_id").distinct().count() == raw_ids
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, scratch):
+    from nunatak.sources.sinks import upsert_by_key
+
+    first = spark.createDataFrame([(1, 1, 1.0, 1), (2, 2, 2.0, 1)], "year int, k int, v double, o int")
+    upsert_by_key(spark, first, f"{scratch}/t", ["year", "k"], ["o"], "year")
+    # an older version of key 2 arrives late and must not win; a new key joins year 2
+    later = spark.createDataFrame([(2, 2, 5.0, 2), (2, 2, 9.0, 0), (2, 3, 6.0, 1)], "year int, k int, v double, o int")
+    upsert_by_key(spark, later, f"{scratch}/t", ["year", "k"], ["o"], "year")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("year", "k", "v").collect())
+    assert got == [(1, 1, 1.0), (2, 2, 5.0), (2, 3, 6.0)]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
