@@ -16,8 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nunatak.session import reliable_checkpoint
 
@@ -88,3 +91,60 @@ def fill_gaps(
     filled = state.select(*keys, value, F.lit(True).alias("filled"))
     kept = observed.select(*keys, value, F.lit(False).alias("filled"))
     return kept.unionByName(filled)
+
+
+def fill_gaps_tiled(
+    cells: DataFrame, value: str, sweeps: int, groups: Sequence[str] = (), tile: int = 256
+) -> DataFrame:
+    """Same result as :func:`fill_gaps`, computed per tile in one shuffle.
+
+    After ``k`` sweeps a cell's value depends only on cells within ``k`` steps, so a
+    tile of ``tile`` x ``tile`` cells is filled exactly from the tile plus a halo of
+    ``sweeps`` cells around it. Every cell is sent to its own tile and to the tiles
+    whose halo holds it (at most four when ``sweeps <= tile``); one ``applyInPandas``
+    group per (groups..., tile) runs the sweeps on a dense numpy array and returns
+    its own cells. A group holds at most (tile + 2 sweeps)^2 cells whatever the size
+    of the field, and the plan has one shuffle instead of one per sweep.
+    """
+    groups = list(groups)
+    halo, size = int(sweeps), int(tile)
+    lo_y, hi_y = F.floor((F.col("iy") - halo) / size), F.floor((F.col("iy") + halo) / size)
+    lo_x, hi_x = F.floor((F.col("ix") - halo) / size), F.floor((F.col("ix") + halo) / size)
+    df = cells.select(*groups, "iy", "ix", F.col(value).cast("double").alias("_v"))
+    df = df.withColumn("_ty", F.explode(F.sequence(lo_y, hi_y))).withColumn("_tx", F.explode(F.sequence(lo_x, hi_x)))
+    group_fields = [f for f in cells.schema.fields if f.name in groups]
+    out_schema = T.StructType(
+        [*group_fields, T.StructField("iy", T.IntegerType()), T.StructField("ix", T.IntegerType()),
+         T.StructField(value, T.DoubleType()), T.StructField("filled", T.BooleanType())]
+    )
+
+    def fill_tile(pdf: pd.DataFrame) -> pd.DataFrame:
+        ty, tx = int(pdf["_ty"].iat[0]), int(pdf["_tx"].iat[0])
+        y0, x0, n = ty * size - halo, tx * size - halo, size + 2 * halo
+        r = pdf["iy"].to_numpy(dtype=np.int64) - y0 + 1
+        c = pdf["ix"].to_numpy(dtype=np.int64) - x0 + 1
+        cur = np.full((n + 2, n + 2), np.nan)
+        present = np.zeros((n + 2, n + 2), dtype=bool)
+        present[r, c] = True
+        cur[r, c] = pdf["_v"].to_numpy(dtype=np.float64, na_value=np.nan)
+        missing = (present & np.isnan(cur))[1:-1, 1:-1]
+        for _ in range(halo):
+            ok = present & ~np.isnan(cur)
+            v = np.where(ok, cur, 0.0)
+            total = v[:-2, 1:-1] + v[2:, 1:-1] + v[1:-1, :-2] + v[1:-1, 2:]
+            count = ok[:-2, 1:-1].astype(np.int64) + ok[2:, 1:-1] + ok[1:-1, :-2] + ok[1:-1, 2:]
+            inner = cur[1:-1, 1:-1]
+            mean = np.divide(total, count, out=inner.copy(), where=count > 0)
+            cur[1:-1, 1:-1] = np.where(missing, mean, inner)
+        home = ((pdf["iy"] // size) == ty) & ((pdf["ix"] // size) == tx)
+        h = pdf[home.to_numpy()]
+        hr, hc = r[home.to_numpy()], c[home.to_numpy()]
+        vals = cur[hr, hc]
+        out = h[groups].copy() if groups else pd.DataFrame(index=h.index)
+        out["iy"] = h["iy"].astype("int32")
+        out["ix"] = h["ix"].astype("int32")
+        out[value] = np.where(np.isnan(vals), None, vals)
+        out["filled"] = missing[hr - 1, hc - 1]
+        return out
+
+    return df.groupBy(*groups, "_ty", "_tx").applyInPandas(fill_tile, out_schema)

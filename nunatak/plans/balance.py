@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nunatak.functions.missing import clean_label, valid
 from nunatak.functions.timefn import first_of_year, two_digit_year
 from nunatak.model import BALANCE_FILL_AT, FINE_100, ICE_DENSITY, SRC_500
-from nunatak.operators.fill import fill_gaps
+from nunatak.operators.fill import fill_gaps_tiled
 from nunatak.operators.remap import apply_weights, bilinear_weights, nearest_source_index
 from nunatak.session import reliable_checkpoint
 from nunatak.sources.tables import read_table
@@ -104,12 +104,12 @@ def balance_gap_fill(spark: SparkSession, root: str, sweeps: int = 20) -> DataFr
     A model cell whose bilinear corners held no value in a year (null after the remap)
     takes the mean of its four edge neighbours' values, repeated ``sweeps`` times;
     observed cells never change and a cell with no valued neighbour keeps its previous
-    value. Each year is a field of its own: the year is a grouping key of every sweep,
-    so all years are filled together by one aggregation per sweep. ``filled`` marks the
-    cells that were missing after the remap.
+    value. Each year is a field of its own: the year is a grouping key of the tiles
+    (:func:`fill_gaps_tiled`), so all years are filled together in one shuffle.
+    ``filled`` marks the cells that were missing after the remap.
     """
     remapped = balance_remap_bilinear(spark, root)
-    out = fill_gaps(remapped, "climatic_mass_balance", sweeps, groups=["year"])
+    out = fill_gaps_tiled(remapped, "climatic_mass_balance", sweeps, groups=["year"])
     return out.select("year", "iy", "ix", "climatic_mass_balance", "filled")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nunatak.functions.missing import valid
 from nunatak.model import FINE_100, RESOLUTIONS, VELOCITY_DIVIDE, VELOCITY_MULTIPLY
-from nunatak.operators.fill import fill_gaps
+from nunatak.operators.fill import fill_gaps_tiled
 from nunatak.operators.grid import centre_x, centre_y, multi_resolution
 from nunatak.sources.tables import read_table
 
@@ -60,10 +60,14 @@ def velocity_subset_blocks(
 
 
 def velocity_gap_fill(spark: SparkSession, root: str, sweeps: int = 20) -> DataFrame:
-    """Missing speeds filled by repeated 4-neighbour mean sweeps; observed cells fixed."""
+    """Missing speeds filled by repeated 4-neighbour mean sweeps; observed cells fixed.
+
+    Filled per 256 x 256 tile with a halo as wide as the number of sweeps (one
+    shuffle, bounded groups); see :func:`fill_gaps_tiled`.
+    """
     vel = read_table(spark, root, "velocity_cells").select("iy", "ix", valid("v_mag").alias("v_mag"))
     vel = vel.groupBy("iy", "ix").agg(F.max("v_mag").alias("v_mag"))
-    return fill_gaps(vel, "v_mag", sweeps)
+    return fill_gaps_tiled(vel, "v_mag", sweeps).select("iy", "ix", "v_mag", "filled")
 
 
 def write_velocity_products(spark: SparkSession, root: str, out_dir: str) -> None:

@@ -9,7 +9,7 @@ from nunatak.functions.projection import ICECAP_LCC, geographic_to_rotated, rota
 from nunatak.functions.timefn import decode_365_day, encode_365_day, two_digit_year, utc_day
 from nunatak.operators.dedup import first_by_position, latest_by_key
 from nunatak.operators.ensemble import bootstrap_rows, latin_hypercube, parameter_sweep
-from nunatak.operators.fill import fill_gaps
+from nunatak.operators.fill import fill_gaps, fill_gaps_tiled
 from nunatak.operators.flux import rss, running_total, sum_by_group
 from nunatak.operators.grid import grid_cells, grid_size_at, multi_resolution
 from nunatak.operators.options import key_order, map_values, merge_layers, render_options
@@ -310,6 +310,27 @@ def test_gap_fill_keeps_groups_apart(spark):
     assert len(out) == len(data)
 
 
+@pytest.mark.parametrize("tile", [3, 7, 64])
+def test_tiled_gap_fill_equals_sweeps_over_the_whole_field(spark, tile):
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for year in (1, 2):
+        for iy in range(-3, 25):
+            for ix in range(30):
+                if rng.random() < 0.15:
+                    continue  # absent cell: not part of the field
+                rows.append((year, iy, ix, None if rng.random() < 0.5 else rng.uniform(-5, 5)))
+    df = spark.createDataFrame(rows, "year int, iy int, ix int, v double")
+    want = {(r.year, r.iy, r.ix): (r.v, r.filled) for r in fill_gaps(df, "v", 6, groups=["year"]).collect()}
+    got = {(r.year, r.iy, r.ix): (r.v, r.filled) for r in fill_gaps_tiled(df, "v", 6, groups=["year"], tile=tile).collect()}
+    assert got.keys() == want.keys()
+    for k, (v, filled) in want.items():
+        assert got[k][1] == filled and (got[k][0] is None) == (v is None)
+        assert v is None or abs(got[k][0] - v) <= 1e-9
+
+
 # ------------------------------------------------------------------------ descriptors
 def test_descriptor_parse_quotes_comments_and_stray_comma(spark):
     lines = [
