@@ -380,4 +380,5 @@ def unknown_preset_choices(spark: SparkSession, root: str) -> DataFrame:
     runs = read_table(spark, root, "ensemble_runs").select(normalize_run_id("id").alias("run_id"), F.lower(F.trim("climate")).alias("choice"))
     presets = spark.createDataFrame(preset_rows(), "kind string, choice string, layer int, pos int, opt_key string, opt_value string")
     known = presets.where(F.col("kind") == "climate").select("choice").distinct()
-    return runs.join(F.broadcast(known), "choice", "left_anti").select("run_id", F.lit("climate").alias("kind"), "choice")
+    out = runs.join(F.broadcast(known), "choice", "left_anti").select("run_id", F.lit("climate").alias("kind"), "choice")
+    return out.distinct()
