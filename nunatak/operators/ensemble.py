@@ -37,11 +37,15 @@ def latin_hypercube(spark: SparkSession, params: Sequence[str], n: int, seed: in
     df = ids.select("id", F.explode(plist).alias("param"))
     df = df.withColumn("_r", F.rand(seed)).withColumn("_u", F.rand(seed + 7919))
     df = df.withColumn("_s", F.least(F.floor(F.col("_r") * F.lit(groups)).cast("int"), F.lit(groups - 1)))
-    counts = df.groupBy("param", "_s").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("param").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("param", "_s", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = F.row_number().over(Window.partitionBy("param", "_s").orderBy("_r", "id")) - 1
-    ranked = df.withColumn("_k", local).join(offsets, ["param", "_s"])
+    if groups == 1:
+        # one slice per parameter (n is at most LHS_ROWS_PER_GROUP): its offset is 0
+        ranked = df.withColumn("_off", F.lit(0)).withColumn("_k", local)
+    else:
+        counts = df.groupBy("param", "_s").agg(F.count(F.lit(1)).alias("_n"))
+        before = Window.partitionBy("param").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select("param", "_s", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+        ranked = df.withColumn("_k", local).join(offsets, ["param", "_s"])
     k = F.col("_off") + F.col("_k")
     return ranked.select("id", "param", ((k + F.col("_u")) / F.lit(n)).alias("u"))
 
