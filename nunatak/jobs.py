@@ -86,6 +86,7 @@ JOBS: dict[str, Job] = {
         "posterior_prior_overlap": ensembles.posterior_prior_overlap,
         "forcing_anomalies": forcing.forcing_anomalies,
         "balance_gap_fill": balance.balance_gap_fill,
+        "velocity_error_budget": velocity.velocity_error_budget,
 }
 
 

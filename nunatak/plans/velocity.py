@@ -34,6 +34,32 @@ def velocity_product(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def velocity_error_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Per 500..4000 m block: mean speed, its measurement sigma, the scatter of the speeds
+    inside the block, and both combined.
+
+    Speeds and sigmas as in :func:`velocity_product` (m per year; sigma =
+    sqrt(sx^2 + sy^2)). ``n_valid`` counts valid speeds; ``speed_scatter`` is their
+    sample standard deviation (null with fewer than two); ``speed_error`` =
+    sqrt(speed_sigma^2 + speed_scatter^2), with the scatter taken as 0 when it is
+    null, and null when no sigma is valid. One aggregation with partial aggregates on
+    the map side, as the block averages.
+    """
+    v = velocity_fields(read_table(spark, root, "velocity_cells"))
+    out = multi_resolution(
+        v, 100, RESOLUTIONS, [],
+        {
+            "n_valid": F.count("v_mag"),
+            "speed": F.avg("v_mag"),
+            "speed_sigma": F.avg("sigma"),
+            "speed_scatter": F.stddev_samp("v_mag"),
+        },
+    )
+    scatter = F.coalesce(F.col("speed_scatter"), F.lit(0.0))
+    err = F.sqrt(F.col("speed_sigma") * F.col("speed_sigma") + scatter * scatter)
+    return out.select("res", "by", "bx", "n_valid", "speed", "speed_sigma", "speed_scatter", err.alias("speed_error"))
+
+
 def velocity_subset_blocks(
     spark: SparkSession, root: str, xmin: float = 450000.0, xmax: float = 560000.0, ymin: float = 430000.0, ymax: float = 520000.0
 ) -> DataFrame:
