@@ -105,9 +105,14 @@ def fill_gaps_tiled(
     group per (groups..., tile) runs the sweeps on a dense numpy array and returns
     its own cells. A group holds at most (tile + 2 sweeps)^2 cells whatever the size
     of the field, and the plan has one shuffle instead of one per sweep.
+
+    With more than ``tile / 4`` sweeps the halo would copy every cell into many tiles,
+    so the per-sweep form :func:`fill_gaps` (same result) is used instead.
     """
     groups = list(groups)
     halo, size = int(sweeps), int(tile)
+    if halo * 4 > size:
+        return fill_gaps(cells, value, sweeps, groups=groups)
     lo_y, hi_y = F.floor((F.col("iy") - halo) / size), F.floor((F.col("iy") + halo) / size)
     lo_x, hi_x = F.floor((F.col("ix") - halo) / size), F.floor((F.col("ix") + halo) / size)
     df = cells.select(*groups, "iy", "ix", F.col(value).cast("double").alias("_v"))

@@ -310,7 +310,7 @@ def test_gap_fill_keeps_groups_apart(spark):
     assert len(out) == len(data)
 
 
-@pytest.mark.parametrize("tile", [3, 7, 64])
+@pytest.mark.parametrize("tile", [3, 7, 24, 64])
 def test_tiled_gap_fill_equals_sweeps_over_the_whole_field(spark, tile):
     import random
 
