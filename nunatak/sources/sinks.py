@@ -62,37 +62,42 @@ def upsert_by_key(
     path: str,
     keys: Sequence[str],
     order: Sequence[str],
-    partition_by: str,
+    partition_by: str | Sequence[str],
 ) -> None:
     """Merge ``incoming`` into the table at ``path``: per key the greatest ``order`` wins.
 
-    Only partitions present in ``incoming`` are read and rewritten. ``keys`` must
-    include ``partition_by``.
+    Only partitions present in ``incoming`` are read and rewritten, so the write grows
+    with the delivery rather than with the table; a second partition column (such as
+    the run of a per-run delivery) narrows what a delivery rewrites. ``keys`` must
+    include the partition columns. The table is read back with the schema of
+    ``incoming``, so partition columns keep their types.
     """
+    parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     payload = [c for c in incoming.columns if c not in keys and c not in order]
     exists = path_exists(spark, path)
     if exists:
-        current = spark.read.parquet(path)
-        touched = incoming.select(partition_by).distinct()
-        current = current.join(F.broadcast(touched), partition_by, "left_semi").select(*incoming.columns)
+        current = spark.read.schema(incoming.schema).parquet(path)
+        # the touched partitions of one delivery: bounded by its calendar span and runs
+        touched = incoming.select(*parts).distinct()
+        current = current.join(F.broadcast(touched), parts, "left_semi").select(*incoming.columns)
         merged_in = current.unionByName(incoming)
     else:
         merged_in = incoming
     merged = latest_by_key(merged_in, list(keys), list(order), payload).select(*incoming.columns)
-    # range-cluster on (partition, key) so that each task writes into few partition
+    # range-cluster on (partitions, key) so that each task writes into few partition
     # folders and a large partition is still spread over several tasks
-    rest = [F.col(k) for k in keys if k != partition_by]
-    merged = merged.repartitionByRange(F.col(partition_by), *rest).sortWithinPartitions(partition_by)
+    rest = [F.col(k) for k in keys if k not in parts]
+    merged = merged.repartitionByRange(*[F.col(p) for p in parts], *rest).sortWithinPartitions(*parts)
     if not exists:
         # a new table: nothing is read from the target, so it is written in place
-        merged.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        merged.write.mode("errorifexists").partitionBy(*parts).parquet(path)
         return
     staging = scratch_path(spark, "upsert-staging")
-    merged.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
-    staged = spark.read.parquet(staging).select(*incoming.columns)
+    merged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
+    staged = spark.read.schema(incoming.schema).parquet(staging).select(*incoming.columns)
     # dynamic overwrite as an option of this write only: other jobs of the session
     # (concurrent batches) keep their own overwrite mode
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
     # the staging copy is removed only after the swap succeeded, so a failed swap
     # leaves the merged rows of the touched partitions in place for a rerun or a look
     remove_own_folder(spark, staging)

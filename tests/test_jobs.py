@@ -174,3 +174,33 @@ def test_upsert_rewrites_only_touched_partitions(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("year", "k", "v").collect())
     assert got == [(1, 1, 1.0), (2, 2, 5.0), (2, 3, 6.0)]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_ingest_rewrites_only_the_delivered_runs(spark, data_dir, scratch):
+    raw = read_table(spark, os.path.join(data_dir, "sf0.001"), "daily_fields")
+    runs = sorted(r.run_id for r in raw.select("run_id").distinct().collect())
+    assert len(runs) >= 2
+    table, quarantine = f"{scratch}/cells", f"{scratch}/quarantine"
+    ingest_daily(spark, raw, table, quarantine)
+
+    def files_of(run):
+        out = set()
+        for year_dir in os.listdir(table):
+            d = os.path.join(table, year_dir, f"run_id={run}")
+            if os.path.isdir(d):
+                out |= {os.path.join(d, f) for f in os.listdir(d) if f.endswith(".parquet")}
+        return out
+
+    before = files_of(runs[0])
+    # a later delivery of the second run only: newer ingest time, other values
+    late = raw.where(F.col("run_id") == runs[1]).withColumn("ingest_ts", F.col("ingest_ts") + F.expr("INTERVAL 1 DAY"))
+    late = late.withColumn("gld", F.lit(1.5))
+    ingest_daily(spark, late, table, quarantine)
+    assert files_of(runs[0]) == before
+    got = read_ingested(spark, table)
+    assert got.where(F.col("run_id") == runs[1]).where(F.col("climatic_mass_balance") != 1.5).count() == 0
+    assert as_set(got.where(F.col("run_id") == runs[0])) == as_set(
+        forcing.clean_daily_cells(raw.where(F.col("run_id") == runs[0])).select(
+            "run_id", "day", "year", "iy", "ix", "ice_surface_temp", "climatic_mass_balance"
+        )
+    )
