@@ -32,6 +32,14 @@ def test_ingest_upsert_is_order_free_and_idempotent(spark, data_dir, scratch):
     assert os.path.isdir(os.path.join(table, f"year={min(r[0] for r in raw.select(F.year('time')).collect())}"))
 
 
+def test_yearly_batches_without_staging_give_the_same_table(spark, data_dir, scratch):
+    raw = read_table(spark, os.path.join(data_dir, "sf0.001"), "daily_fields")
+    want = as_set(forcing.monthly_stats(forcing.clean_daily_cells(raw)))
+    monthly_by_year(spark, raw, scratch, stage_input=False)
+    assert not os.path.exists(os.path.join(scratch, "_staged_by_year"))
+    assert as_set(read_monthly_by_year(spark, scratch)) == want
+
+
 def test_yearly_batches_resume_and_replace(spark, data_dir, scratch):
     raw = read_table(spark, os.path.join(data_dir, "sf0.001"), "daily_fields")
     want = as_set(forcing.monthly_stats(forcing.clean_daily_cells(raw)))
