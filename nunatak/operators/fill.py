@@ -4,12 +4,19 @@ Sweep k gives every cell that was missing in the input the mean of the non-missi
 values of its four edge neighbours as they stood after sweep k-1; a cell with no
 such neighbour keeps its previous value. Observed cells never change.
 
-Only missing cells change, so the observed neighbours' contribution (sum and count
-per missing cell) is computed once; each sweep then moves only the missing cells'
-values to their missing neighbours, as one exploded message table and one
-aggregation (the plan grows by one shuffle per sweep). Lineage is cut with a reliable
-checkpoint in the shared checkpoint folder every few sweeps, so a lost executor
-recomputes at most those sweeps.
+Two forms give the same result:
+
+* :func:`fill_gaps_tiled` (used by the jobs) sends every cell to its tile and to the
+  tiles whose halo of ``sweeps`` cells holds it, and runs all sweeps of a tile on a
+  dense numpy array inside one ``applyInPandas`` group: one shuffle in all, and a group
+  is bounded by the tile size.
+* :func:`fill_gaps` is plain Spark: only missing cells change, so the observed
+  neighbours' contribution (sum and count per missing cell) is computed once; each
+  sweep then moves only the missing cells' values to their missing neighbours, as one
+  exploded message table and one aggregation (one shuffle per sweep). Lineage is cut
+  with a reliable checkpoint in the shared checkpoint folder every few sweeps, so a
+  lost executor recomputes at most those sweeps. It is used when the halo would be
+  large against the tile, and as the yardstick of the tiled form in the tests.
 """
 
 from __future__ import annotations
