@@ -11,33 +11,53 @@ cell and edge is ever formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nunatak.functions.projection import LambertConformalConic
+from nunatak.operators.rowindex import dense_index
 
 
-def clean_rings(vertices: DataFrame) -> DataFrame:
-    """Vertices in seq order with consecutive doubles and a closing copy of the first removed.
+RING = ["poly_id", "ring_id"]
 
-    Input (poly_id, ring_id, seq, lon, lat); output adds ``k`` (0-based order in the
-    cleaned ring) and ``n`` (cleaned vertex count of the ring). A ring is a natural
-    bounded group (its own vertices), so the window per ring is safe.
+
+def vertex_positions(vertices: DataFrame) -> DataFrame:
+    """Vertices with ``g``, their 0-based position in (poly_id, ring_id, seq) order.
+
+    Consecutive vertices of a ring have consecutive positions, so "previous" and
+    "next" are equi-joins on ``g`` (a unique key) instead of windows per ring: no task
+    ever holds a whole ring, however many vertices it has.
+    """
+    v = vertices.select(*RING, "seq", "lon", "lat").withColumn("_o", F.struct(*RING, "seq"))
+    return dense_index(v, "_o", "g").drop("_o")
+
+
+def _neighbour(v: DataFrame, shift: int, cols: dict[str, str]) -> DataFrame:
+    """For each position ``g``, the named columns of the vertex at ``g + shift`` (same ring)."""
+    return v.select((F.col("g") - F.lit(shift)).alias("g"), *RING, *[F.col(c).alias(a) for c, a in cols.items()])
+
+
+def ring_vertex_counts(vertices: DataFrame) -> DataFrame:
+    """(poly_id, ring_id, n): vertices of each ring after dropping consecutive doubles and
+    a closing vertex equal to the ring's first.
+
+    A vertex equal to its predecessor is a double. Of the remaining vertices the ring's
+    first and last are found by per-ring minimum and maximum position (partial
+    aggregates) and fetched by position; the last is a closing copy when it equals the
+    first and is not the first itself.
     """
-    ring = Window.partitionBy("poly_id", "ring_id").orderBy("seq")
-    v = vertices.select("poly_id", "ring_id", "seq", "lon", "lat")
-    v = v.withColumn("_plon", F.lag("lon").over(ring)).withColumn("_plat", F.lag("lat").over(ring))
-    v = v.where(~((F.col("lon") == F.col("_plon")) & (F.col("lat") == F.col("_plat"))) | F.col("_plon").isNull())
-    v = v.drop("_plon", "_plat")
-    first = Window.partitionBy("poly_id", "ring_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    v = v.withColumn("_flon", F.first("lon").over(first)).withColumn("_flat", F.first("lat").over(first))
-    v = v.withColumn("_last", F.row_number().over(Window.partitionBy("poly_id", "ring_id").orderBy(F.col("seq").desc())) == 1)
-    v = v.withColumn("_rn", F.row_number().over(ring))
-    closing = F.col("_last") & (F.col("_rn") > 1) & (F.col("lon") == F.col("_flon")) & (F.col("lat") == F.col("_flat"))
-    v = v.where(~closing)
-    v = v.withColumn("k", (F.row_number().over(ring) - 1).cast("int"))
-    v = v.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("poly_id", "ring_id")).cast("int"))
-    return v.drop("_flon", "_flat", "_last", "_rn")
+    v = vertex_positions(vertices)
+    prev = _neighbour(v, -1, {"lon": "_plon", "lat": "_plat"})
+    v = v.join(prev, ["g", *RING], "left")
+    double = F.coalesce((F.col("lon") == F.col("_plon")) & (F.col("lat") == F.col("_plat")), F.lit(False))
+    kept = v.where(~double).select(*RING, "g", "lon", "lat")
+    per_ring = kept.groupBy(*RING).agg(F.count(F.lit(1)).alias("n"), F.min("g").alias("_g0"), F.max("g").alias("_g1"))
+    at = kept.select(F.col("g").alias("_gk"), "lon", "lat")
+    first = at.select(F.col("_gk").alias("_g0"), F.col("lon").alias("_flon"), F.col("lat").alias("_flat"))
+    last = at.select(F.col("_gk").alias("_g1"), F.col("lon").alias("_llon"), F.col("lat").alias("_llat"))
+    ends = per_ring.join(first, "_g0").join(last, "_g1")
+    closing = (F.col("_g1") > F.col("_g0")) & (F.col("_llon") == F.col("_flon")) & (F.col("_llat") == F.col("_flat"))
+    return ends.select(*RING, (F.col("n") - F.when(closing, F.lit(1)).otherwise(F.lit(0))).alias("n"))
 
 
 def project_vertices(vertices: DataFrame, proj: LambertConformalConic) -> DataFrame:
@@ -45,13 +65,23 @@ def project_vertices(vertices: DataFrame, proj: LambertConformalConic) -> DataFr
     return vertices.withColumn("x", x).withColumn("y", y)
 
 
-def ring_edges(rings: DataFrame) -> DataFrame:
-    """Edges (p -> q) of closed rings from cleaned, projected vertices."""
-    w = Window.partitionBy("poly_id", "ring_id").orderBy("k")
-    nxt = rings.withColumn("qx", F.lead("x").over(w)).withColumn("qy", F.lead("y").over(w))
-    first = Window.partitionBy("poly_id", "ring_id").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    nxt = nxt.withColumn("qx", F.coalesce("qx", F.first("x").over(first))).withColumn("qy", F.coalesce("qy", F.first("y").over(first)))
-    return nxt.select("poly_id", "ring_id", F.col("x").alias("px"), F.col("y").alias("py"), "qx", "qy").where(F.col("n") >= 2)
+def ring_edges(vertices: DataFrame) -> DataFrame:
+    """Edges (p -> q) of the closed rings of projected, positioned vertices.
+
+    Every vertex is joined to the next position of its ring; the last vertex of a ring
+    (no next one) is joined to the ring's first, found by its least position. Doubled
+    vertices and a repeated closing vertex only add zero-length edges, which cross no
+    scanline, so the raw vertex order gives the same crossings as the cleaned ring.
+    """
+    nxt = _neighbour(vertices, 1, {"x": "qx", "y": "qy"})
+    e = vertices.join(nxt, ["g", *RING], "left")
+    inner = e.where(F.col("qx").isNotNull()).select(*RING, F.col("x").alias("px"), F.col("y").alias("py"), "qx", "qy")
+    # one row per ring on both sides of this join: the rings' last and first vertices
+    lasts = e.where(F.col("qx").isNull()).select(*RING, F.col("x").alias("px"), F.col("y").alias("py"))
+    g0 = vertices.groupBy(*RING).agg(F.min("g").alias("g"))
+    firsts = vertices.join(g0, ["g", *RING]).select(*RING, F.col("x").alias("qx"), F.col("y").alias("qy"))
+    closing = lasts.join(firsts, RING).select(*RING, "px", "py", "qx", "qy")
+    return inner.unionByName(closing)
 
 
 def inside_cells(edges: DataFrame, y0: float, dy: float, x0: float, dx: float) -> DataFrame:
@@ -96,5 +126,5 @@ def point_in_polygon(cells: DataFrame, outlines: DataFrame, proj: LambertConform
 
 def outline_cells(outlines: DataFrame, proj: LambertConformalConic, y0: float, dy: float, x0: float, dx: float) -> DataFrame:
     """Cells of a regular grid whose centre lies inside each outline."""
-    rings = project_vertices(clean_rings(outlines), proj)
-    return inside_cells(ring_edges(rings), y0, dy, x0, dx)
+    vertices = project_vertices(vertex_positions(outlines), proj)
+    return inside_cells(ring_edges(vertices), y0, dy, x0, dx)

@@ -19,7 +19,7 @@ from nunatak.functions.missing import clean_label, valid
 from nunatak.functions.projection import ICECAP_LCC
 from nunatak.model import DEM_BANDS, DEM_NODATA_AT, FINE_100, MAX_THICKNESS, RESOLUTIONS, SURVEY_YEARS
 from nunatak.operators.grid import centre_x, centre_y, multi_resolution
-from nunatak.operators.polygon import clean_rings, outline_cells, project_vertices
+from nunatak.operators.polygon import outline_cells, project_vertices, ring_vertex_counts
 from nunatak.sources.sinks import upsert_variables
 from nunatak.sources.tables import read_table
 
@@ -193,8 +193,8 @@ def glacier_name_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per outline: cleaned name, ring and vertex counts, projected bounding box."""
     outlines = _outlines(spark, root)
     names = outlines.groupBy("poly_id").agg(F.min(clean_name(F.col("name"))).alias("name"))
-    rings = clean_rings(outlines)
-    counts = rings.groupBy("poly_id").agg(F.countDistinct("ring_id").alias("n_rings"), F.count(F.lit(1)).alias("n_vertices"))
+    rings = ring_vertex_counts(outlines)
+    counts = rings.groupBy("poly_id").agg(F.count(F.lit(1)).alias("n_rings"), F.sum("n").alias("n_vertices"))
     xy = project_vertices(outlines.select("poly_id", "ring_id", "seq", "lon", "lat"), ICECAP_LCC)
     box = xy.groupBy("poly_id").agg(
         F.min("x").alias("xmin"), F.max("x").alias("xmax"), F.min("y").alias("ymin"), F.max("y").alias("ymax")

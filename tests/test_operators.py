@@ -13,7 +13,7 @@ from nunatak.operators.fill import fill_gaps, fill_gaps_tiled
 from nunatak.operators.flux import rss, running_total, sum_by_group
 from nunatak.operators.grid import grid_cells, grid_size_at, multi_resolution
 from nunatak.operators.options import key_order, map_values, merge_layers, render_options
-from nunatak.operators.polygon import outline_cells
+from nunatak.operators.polygon import outline_cells, ring_vertex_counts
 from nunatak.operators.remap import apply_weights, bilinear_weights, conservative_weights, remap_conservative2
 from nunatak.operators.rowindex import dense_index
 from nunatak.plans.ensembles import normalize_run_id
@@ -331,6 +331,21 @@ def test_tiled_gap_fill_equals_sweeps_over_the_whole_field(spark, tile):
         assert v is None or abs(got[k][0] - v) <= 1e-9
 
 
+def test_ring_vertex_counts_drop_doubles_and_closing_copies(spark):
+    a, b, c = (0.0, 0.0), (1.0, 0.0), (1.0, 1.0)
+    rings = {
+        (1, 0): [a, b, c],  # open ring
+        (1, 1): [a, b, c, a],  # closed by a copy of the first vertex
+        (2, 0): [a, b, a, a],  # doubled closing copy
+        (3, 0): [a, a],  # one point, doubled
+        (4, 0): [a, b, b, c, c, c, b],  # doubles inside; the end differs from the start
+    }
+    rows = [(p, r, 10 * k, x, y) for (p, r), pts in rings.items() for k, (x, y) in enumerate(pts)]
+    df = spark.createDataFrame(rows, "poly_id bigint, ring_id int, seq int, lon double, lat double")
+    got = {(r.poly_id, r.ring_id): r.n for r in ring_vertex_counts(df).collect()}
+    assert got == {(1, 0): 3, (1, 1): 3, (2, 0): 2, (3, 0): 1, (4, 0): 4}
+
+
 # ------------------------------------------------------------------------ descriptors
 def test_descriptor_parse_quotes_comments_and_stray_comma(spark):
     lines = [
