@@ -58,9 +58,8 @@ def running_total(df: DataFrame, partition: Sequence[str] | None, order: Sequenc
 
 
 def _global_running_total(df: DataFrame, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(o) for o in order]).sortWithinPartitions(*order)
+    # no explicit partition count: adaptive execution may coalesce the ranges of a small table
+    ranged = df.repartitionByRange(*[F.col(o) for o in order]).sortWithinPartitions(*order)
     # the partition id is stored before it is read by two branches (see rowindex)
     tagged = reliable_checkpoint(ranged.withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

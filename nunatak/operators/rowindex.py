@@ -22,10 +22,15 @@ _POSITION_BITS = 33
 
 
 def dense_index(df: DataFrame, order: str, name: str = "row_index", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 0-based position of each row in ascending ``order`` (unique key)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order)).sortWithinPartitions(order)
+    """Add ``name`` = 0-based position of each row in ascending ``order`` (unique key).
+
+    Without ``partitions`` the range partitioning takes the session's shuffle
+    partitions and adaptive execution may coalesce them (a small table then gets few
+    partitions and files); coalesced partitions are contiguous key ranges, and the
+    numbering is taken in the same stage, so the order holds either way.
+    """
+    ranged = df.repartitionByRange(partitions, F.col(order)) if partitions else df.repartitionByRange(F.col(order))
+    ranged = ranged.sortWithinPartitions(order)
     tagged = reliable_checkpoint(ranged.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.select(
         *df.columns,
