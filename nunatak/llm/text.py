@@ -20,7 +20,7 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def words(text: Column) -> Column:
     """The words of ``text`` in order; none for null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), GAP), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
 
 
 def ascii_lower(text: Column) -> Column:
