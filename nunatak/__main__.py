@@ -18,6 +18,7 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("out", help="output path")
     r.add_argument("--partition-by", default=None)
     r.add_argument("--format", default="parquet")
+    r.add_argument("--work", default=None, help="folder for the progress of jobs that resume after a stop")
     r.add_argument("--local", type=int, default=0, help="run on a local session with this many cores")
     a = p.parse_args(argv)
     if a.cmd == "list":
@@ -33,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = local_session(cores=a.local)
     else:
         spark = SparkSession.builder.appName(f"nunatak-{a.job}").getOrCreate()
-    run_job(spark, a.job, a.root, a.out, a.partition_by, a.format)
+    run_job(spark, a.job, a.root, a.out, a.partition_by, a.format, a.work)
     return 0
 
 

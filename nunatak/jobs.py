@@ -6,11 +6,12 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nunatak.plans import balance, dem, ensembles, flux_report, forcing, forcing_jobs, forcing_remap, grids, velocity
+from nunatak.plans import balance, dem, ensembles, flux_report, forcing, forcing_jobs, forcing_remap, glaciers, grids, velocity
 from nunatak.streaming import daily_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -87,12 +88,23 @@ JOBS: dict[str, Job] = {
         "forcing_anomalies": forcing.forcing_anomalies,
         "balance_gap_fill": balance.balance_gap_fill,
         "velocity_error_budget": velocity.velocity_error_budget,
+        "rotated_remap_weights": grids.rotated_remap_weights,
+        "forcing_remap_gap_fill": forcing_remap.forcing_remap_gap_fill,
+        "glacier_balance_series": glaciers.glacier_balance_series,
+        "glacier_mass_budget": glaciers.glacier_mass_budget,
+        "glacier_inventory_check": glaciers.glacier_inventory_check,
 }
 
 
-def run_job(spark: SparkSession, name: str, root: str, out: str, partition_by: str | None = None, fmt: str = "parquet") -> None:
-    """Run job ``name`` over the tables in ``root`` and write its result to ``out``."""
-    df = JOBS[name](spark, root)
+def run_job(spark: SparkSession, name: str, root: str, out: str, partition_by: str | None = None, fmt: str = "parquet", work: str | None = None) -> None:
+    """Run job ``name`` over the tables in ``root`` and write its result to ``out``.
+
+    Jobs that keep their progress do so in the folder ``work``; run again with the same
+    one, they resume. Other jobs have no use for it.
+    """
+    job = JOBS[name]
+    resumes = work and "out" in inspect.signature(job).parameters
+    df = job(spark, root, out=work) if resumes else job(spark, root)
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(partition_by)

@@ -93,13 +93,13 @@ def undeclare_missing(df: DataFrame, values: Mapping[str, float]) -> DataFrame:
 
 
 def thickness_and_masks(df: DataFrame, usurf: str = "usurf", topg: str = "topg", max_thk: float | None = None) -> DataFrame:
-    """Thickness clipped at 0, 0 where the surface is <= 0, extent mask and constant mask.
+    """Thickness clipped at 0, 0 where the surface is <= 0, extent mask and constant mask. Without a bed it is null.
 
     With ``max_thk`` both thickness and surface become 0 where the thickness exceeds
     it. Conditions read the values before the statement.
     """
     thk = F.col(usurf) - F.col(topg)
-    thk = F.when((thk < 0) | (F.col(usurf) <= 0), F.lit(0.0)).otherwise(thk)
+    thk = F.when(F.col(topg).isNotNull(), F.when((thk < 0) | (F.col(usurf) <= 0), F.lit(0.0)).otherwise(thk))
     out = df.withColumn("thk", thk)
     if max_thk is not None:
         out = where_set(out, F.col("thk") > max_thk, {"thk": 0.0, usurf: 0.0})
@@ -124,7 +124,9 @@ def select_output_vars(df: DataFrame, name_or_list, keys: Sequence[str] = ("iy",
         names = OUTPUT_VARIABLES.get(name_or_list) or [s.strip() for s in name_or_list.split(",") if s.strip()]
     else:
         names = list(name_or_list)
-    return select_vars(df, [n for n in names if n in df.columns], keys)
+    if absent := [n for n in names if n not in df.columns]:
+        raise ValueError(f"no such variables: {', '.join(absent)}")
+    return select_vars(df, names, keys)
 
 
 def output_var_list(name: str) -> Column:

@@ -12,7 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nunatak.functions.timefn import first_of_year, to_date_lit
+from nunatak.functions.cols import as_col
+from nunatak.functions.timefn import (
+    DAYS_BEFORE_MONTH_365, days_since, decode_365_day, encode_365_day, first_of_year, from_days_since, to_date_lit, utc_day,
+)
 
 _AGG = {"sum": F.sum, "mean": F.avg, "avg": F.avg, "min": F.min, "max": F.max}
 
@@ -193,10 +196,11 @@ def series_over_domain(cells: DataFrame, step: str, value: str, cell_area: float
 
 
 def regular_axis(records: DataFrame, partition: Sequence[str], time: str, start=None) -> DataFrame:
-    """Record times replaced by start + t days in record order (start: first record's day)."""
+    """Record times replaced by start + t days in record order (start: first record's day in UTC)."""
     df = record_index(records, partition, time)
-    first = F.to_date(F.min(time).over(Window.partitionBy(*partition))) if start is None else to_date_lit(start)
-    return df.withColumn("new_day", F.date_add(first, F.col("record_index")))
+    earliest = F.min(time).over(Window.partitionBy(*partition))
+    day = utc_day(earliest) if dict(records.dtypes)[time].startswith("timestamp") else earliest
+    return df.withColumn("new_day", F.date_add(day if start is None else to_date_lit(start), F.col("record_index")))
 
 
 def shift_time(df: DataFrame, col: str, days: int) -> DataFrame:
@@ -205,20 +209,25 @@ def shift_time(df: DataFrame, col: str, days: int) -> DataFrame:
     return df.withColumn(col, c + F.make_interval(days=F.lit(days)) if dict(df.dtypes)[col].startswith("timestamp") else F.date_add(c, days))
 
 
+def _day_of_365(ref: str) -> tuple[int, int]:
+    """Year of ``ref`` (year-month-day) and its day in a year of 365 days, from 0."""
+    year, month, day = map(int, ref.split("-"))
+    return year, DAYS_BEFORE_MONTH_365[month - 1] + day - 1
+
+
 def encode_time(day, ref: str, calendar: str = "standard") -> Column:
     """Day number since ``ref`` in the given calendar ('standard' or '365_day')."""
-    from nunatak.functions.timefn import days_since, encode_365_day
-
     if calendar == "365_day":
-        return encode_365_day(day, int(ref[:4]))
+        year, first = _day_of_365(ref)
+        return encode_365_day(day, year) - F.lit(first)
     return days_since(day, ref)
 
 
 def decode_time(n, ref: str, calendar: str = "standard") -> Column:
-    from nunatak.functions.timefn import decode_365_day, from_days_since
-
+    """Date of day number ``n`` since ``ref``; the inverse of :func:`encode_time`."""
     if calendar == "365_day":
-        return decode_365_day(n, int(ref[:4]))
+        year, first = _day_of_365(ref)
+        return decode_365_day(as_col(n) + F.lit(first), year)
     return from_days_since(n, ref)
 
 

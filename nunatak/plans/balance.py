@@ -18,11 +18,9 @@ from nunatak.operators.remap import apply_weights, bilinear_weights, nearest_sou
 from nunatak.session import reliable_checkpoint
 from nunatak.sources.tables import read_table
 
-MAX_YEARS = 200
 
-
-def annual_balance_from(seasonal: DataFrame) -> DataFrame:
-    """Winter + summer balance per year and 500 m cell, in kg m-2.
+def season_sums(seasonal: DataFrame) -> DataFrame:
+    """``winter``, ``summer`` and ``annual`` balance per year and 500 m cell, in kg m-2.
 
     Repeated (year, season, cell) rows are averaged over their valid values; a cell
     needs rows of both seasons, and its sum is null when either season is missing.
@@ -35,13 +33,18 @@ def annual_balance_from(seasonal: DataFrame) -> DataFrame:
         (valid("b", BALANCE_FILL_AT) * F.lit(ICE_DENSITY)).alias("v"),
     )
     g = df.groupBy("year", "iy", "ix").agg(
-        F.avg(F.when(F.col("season") == "winter", F.col("v"))).alias("w"),
-        F.avg(F.when(F.col("season") == "summer", F.col("v"))).alias("s"),
+        F.avg(F.when(F.col("season") == "winter", F.col("v"))).alias("winter"),
+        F.avg(F.when(F.col("season") == "summer", F.col("v"))).alias("summer"),
         F.count(F.when(F.col("season") == "winter", F.lit(1))).alias("nw"),
         F.count(F.when(F.col("season") == "summer", F.lit(1))).alias("ns"),
     )
     g = g.where((F.col("nw") > 0) & (F.col("ns") > 0))
-    return g.select("year", "iy", "ix", (F.col("w") + F.col("s")).alias("climatic_mass_balance"))
+    return g.select("year", "iy", "ix", "winter", "summer", (F.col("winter") + F.col("summer")).alias("annual"))
+
+
+def annual_balance_from(seasonal: DataFrame) -> DataFrame:
+    """Winter + summer balance per year and 500 m cell, in kg m-2."""
+    return season_sums(seasonal).select("year", "iy", "ix", F.col("annual").alias("climatic_mass_balance"))
 
 
 def annual_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -71,13 +74,10 @@ def write_weights(weights: DataFrame, path: str) -> None:
 def _years_exploded(targets: DataFrame, annual: DataFrame) -> DataFrame:
     """Every target cell once per year of the annual table.
 
-    The distinct years are a bounded list (two-digit year codes: at most 100) and are
-    checked before they are used as a literal array, so this is an expansion by a small
-    dimension rather than a product of two data tables.
+    Two-digit year codes give at most 100 distinct years, so they become a literal array:
+    an expansion by a small dimension rather than a product of two data tables.
     """
-    years = [r[0] for r in annual.select("year").distinct().limit(MAX_YEARS + 1).collect()]
-    if len(years) > MAX_YEARS:
-        raise ValueError("too many balance years")
+    years = [r[0] for r in annual.select("year").distinct().collect()]
     return targets.withColumn("year", F.explode(F.array(*[F.lit(int(y)) for y in sorted(years)] or [F.lit(None).cast("int")]))).where(
         F.col("year").isNotNull()
     )

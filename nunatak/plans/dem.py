@@ -136,7 +136,7 @@ def bootfile_build(spark: SparkSession, root: str) -> DataFrame:
         },
     )
     thk = F.col("usurf") - F.col("topg")
-    thk = F.when((thk < 0) | (F.col("usurf") <= 0), F.lit(0.0)).otherwise(thk)
+    thk = F.when(F.col("topg").isNotNull(), F.when((thk < 0) | (F.col("usurf") <= 0), F.lit(0.0)).otherwise(thk))
     out = blocks.withColumn("thk", thk)
     return out.select(
         "res",
@@ -186,13 +186,13 @@ def nfc(s: pd.Series) -> pd.Series:
 
 def clean_name(c):
     """Name trimmed, inner blank runs collapsed to one blank, Unicode NFC; case kept."""
-    return nfc(F.regexp_replace(F.trim(c), r"\s+", " "))
+    return nfc(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
 def glacier_name_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per outline: cleaned name, ring and vertex counts, projected bounding box."""
     outlines = _outlines(spark, root)
-    names = outlines.groupBy("poly_id").agg(F.min(clean_name(F.col("name"))).alias("name"))
+    names = outlines.select("poly_id", "name").distinct().groupBy("poly_id").agg(F.min(clean_name(F.col("name"))).alias("name"))
     rings = ring_vertex_counts(outlines)
     counts = rings.groupBy("poly_id").agg(F.count(F.lit(1)).alias("n_rings"), F.sum("n").alias("n_vertices"))
     xy = project_vertices(outlines.select("poly_id", "ring_id", "seq", "lon", "lat"), ICECAP_LCC)

@@ -70,15 +70,13 @@ def normalize_run_id(c) -> Column:
 
 
 # --------------------------------------------------------------- specification sets
-def param_set(specs: DataFrame, set_name: str, max_rows: int = 10_000) -> tuple[dict, dict]:
+def param_set(specs: DataFrame, set_name: str) -> tuple[dict, dict]:
     """(uniform {param: (loc, scale)}, defaults {param: value}) of a distribution set.
 
-    Distribution sets are a fixed-size dimension table; the set is checked for size
-    and brought to the driver to become literals of the plan.
+    A set has one row per parameter, each of which becomes a column of the ensemble, so
+    it is brought to the driver as literals of the plan.
     """
-    rows = specs.where(F.col("set_name") == set_name).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError("distribution set too large")
+    rows = specs.where(F.col("set_name") == set_name).collect()
     uniform, defaults = {}, {}
     for r in rows:
         if r["kind"] == "uniform":

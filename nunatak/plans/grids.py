@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nunatak.functions.projection import rotated_to_geographic
+from nunatak.functions.projection import geographic_to_rotated, rotated_to_geographic
 from nunatak.model import RESOLUTIONS
 from nunatak.operators.grid import centre_x, centre_y, grid_cells, grid_size_at
 from nunatak.sources.descriptors import load_grids, parse_grid_descriptors
@@ -69,3 +69,26 @@ def grid_size_at_resolution(spark: SparkSession, root: str, base: str = "src_500
         nx, ny = grid_size_at(g.nx, g.ny, base_res, res)
         rows.append((res, nx, ny, g.x_edge + res / 2, g.y_edge + res / 2))
     return spark.createDataFrame(rows, "res int, nx int, ny int, x0 double, y0 double")
+
+
+def rotated_remap_weights(spark: SparkSession, root: str, source: str = "rot_005", target: str = "fine_1000") -> DataFrame:
+    """Bilinear weights from the regional model's rotated-pole grid to the model grid, to be written once and reused.
+
+    Targets of which a corner with a weight lies outside the source grid have no rows.
+    """
+    grids = _grids(spark, root)
+    s, t = grids[source], grids[target]
+    lon, lat = t.projection().inverse(centre_x(t), centre_y(t))
+    # inline() gives each step its own columns; else every use would repeat the whole expression behind it
+    at = grid_cells(spark, t.nx, t.ny).select("iy", "ix", F.inline(F.array(F.struct(lon.alias("lon"), lat.alias("lat")))))
+    rlon, rlat = geographic_to_rotated(F.col("lon"), F.col("lat"), s.pole_lon, s.pole_lat)
+    at = at.select("iy", "ix", F.inline(F.array(F.struct(((rlon - s.x0) / s.dx).alias("fx"), ((rlat - s.y0) / s.dy).alias("fy")))))
+    at = at.select("iy", "ix", F.floor("fx").cast("int").alias("i"), F.floor("fy").cast("int").alias("j"), "fx", "fy")
+    a, b = F.col("fx") - F.col("i"), F.col("fy") - F.col("j")
+    corners = F.array(*[
+        F.struct((F.col("j") + dj).alias("src_iy"), (F.col("i") + di).alias("src_ix"), ((a if di else 1 - a) * (b if dj else 1 - b)).alias("w"))
+        for dj in (0, 1) for di in (0, 1)
+    ])
+    used = at.select(F.col("iy").alias("dst_iy"), F.col("ix").alias("dst_ix"), F.filter(corners, lambda c: c["w"] != 0).alias("c"))
+    inside = F.forall("c", lambda c: c["src_iy"].between(0, s.ny - 1) & c["src_ix"].between(0, s.nx - 1))
+    return used.where(inside).select("dst_iy", "dst_ix", F.inline("c"))

@@ -54,6 +54,6 @@ WITH b AS (
            coalesce(avg(v) FILTER (WHERE band = 'usurf_2010' AND ins), 0.0) AS usurf
     FROM r GROUP BY ALL
 ), t AS (
-    SELECT *, CASE WHEN usurf - topg < 0 OR usurf <= 0 THEN 0.0 ELSE usurf - topg END AS thk FROM blocks
+    SELECT *, CASE WHEN topg IS NULL THEN NULL WHEN usurf - topg < 0 OR usurf <= 0 THEN 0.0 ELSE usurf - topg END AS thk FROM blocks
 )
 SELECT res, "by", bx, topg, usurf, thk, CASE WHEN thk > 0 THEN 1.0 ELSE thk END AS ice_extent, 1 AS ftt_mask FROM t

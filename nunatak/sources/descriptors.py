@@ -115,18 +115,14 @@ class GridSpec:
         return LambertConformalConic(self.lat_origin, self.lon_central, p1, p2)
 
 
-def load_grids(lines: DataFrame, max_grids: int = 10_000) -> dict[str, GridSpec]:
+def load_grids(lines: DataFrame) -> dict[str, GridSpec]:
     """Parse the descriptors and bring the (small, fixed) grid table to the driver.
 
-    Grid descriptors are a dimension table: one row per grid. Its size is checked before
-    it is collected, and the result feeds only constants of later expressions.
+    Grid descriptors are a dimension table: one row per grid. The result feeds only
+    constants of later expressions.
     """
-    grids = parse_grid_descriptors(lines)
-    rows = grids.limit(max_grids + 1).collect()
-    if len(rows) > max_grids:
-        raise ValueError(f"more than {max_grids} grid descriptors")
     out = {}
-    for r in rows:
+    for r in parse_grid_descriptors(lines).collect():
         sp = tuple(r["standard_parallels"]) if r["standard_parallels"] is not None else None
         out[r["grid_id"]] = GridSpec(
             r["grid_id"], r["gridtype"], r["nx"], r["ny"], r["x0"], r["dx"], r["y0"], r["dy"],

@@ -56,6 +56,28 @@ def write_split(df: DataFrame, path: str, key: str, fmt: str = "parquet") -> Non
     df.write.mode("overwrite").partitionBy(key).format(fmt).save(path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing what it held."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True)
+    out.writeBytes(text)
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The first line of a small text file; empty if there is none."""
+    row = spark.read.text(path).first() if path_exists(spark, path) else None
+    return row.value if row else ""
+
+
+def _swap(spark: SparkSession, staging: str, path: str, like: DataFrame, parts: Sequence[str]) -> None:
+    """Replace the partitions of the table at ``path`` that ``staging`` holds. Doing it again gives the same table."""
+    staged = spark.read.schema(like.schema).parquet(staging).select(*like.columns)
+    # dynamic overwrite as an option of this write only: other jobs of the session
+    # (concurrent batches) keep their own overwrite mode
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
 def upsert_by_key(
     spark: SparkSession,
     incoming: DataFrame,
@@ -71,15 +93,22 @@ def upsert_by_key(
     the run of a per-run delivery) narrows what a delivery rewrites. ``keys`` must
     include the partition columns. The table is read back with the schema of
     ``incoming``, so partition columns keep their types.
+
+    The merged partitions are written beside the table first, and a file next to it names
+    them until they have replaced the old ones. An upsert that finds such a file, left by
+    one that was stopped, first finishes that replacement, so no earlier row is lost.
     """
     parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    pending = f"{path.rstrip('/')}.pending"
+    if (stopped := read_text(spark, pending)) and path_exists(spark, stopped):
+        _swap(spark, stopped, path, incoming, parts)
     payload = [c for c in incoming.columns if c not in keys and c not in order]
     exists = path_exists(spark, path)
     if exists:
         current = spark.read.schema(incoming.schema).parquet(path)
         # the touched partitions of one delivery: bounded by its calendar span and runs
         touched = incoming.select(*parts).distinct()
-        current = current.join(F.broadcast(touched), parts, "left_semi").select(*incoming.columns)
+        current = current.join(touched, parts, "left_semi").select(*incoming.columns)
         merged_in = current.unionByName(incoming)
     else:
         merged_in = incoming
@@ -94,10 +123,9 @@ def upsert_by_key(
         return
     staging = scratch_path(spark, "upsert-staging")
     merged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
-    staged = spark.read.schema(incoming.schema).parquet(staging).select(*incoming.columns)
-    # dynamic overwrite as an option of this write only: other jobs of the session
-    # (concurrent batches) keep their own overwrite mode
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    write_text(spark, pending, staging)
+    _swap(spark, staging, path, incoming, parts)
+    write_text(spark, pending, "")
     # the staging copy is removed only after the swap succeeded, so a failed swap
     # leaves the merged rows of the touched partitions in place for a rerun or a look
     remove_own_folder(spark, staging)

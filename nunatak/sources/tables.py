@@ -41,6 +41,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "glacier_outlines": _schema(
         ("poly_id", _L), ("ring_id", _I), ("seq", _I), ("lon", _D), ("lat", _D), ("name", _S),
     ),
+    "glacier_inventory": _schema(("poly_id", _L), ("area_km2", _D), ("image_year", _I)),
     "grid_lines": _schema(("grid_id", _S), ("line_no", _I), ("line", _S)),
     "flux_sheets": _schema(
         ("sheet", _S), ("basin_id", _L), ("line", _I), ("sector", _D),
