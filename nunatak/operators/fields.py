@@ -119,9 +119,15 @@ def cast_vars(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def select_output_vars(df: DataFrame, name_or_list, keys: Sequence[str] = ("iy", "ix")) -> DataFrame:
-    """Project a named variable list ('basic', 'pdd'), a list, or a comma string."""
-    if isinstance(name_or_list, str):
-        names = OUTPUT_VARIABLES.get(name_or_list) or [s.strip() for s in name_or_list.split(",") if s.strip()]
+    """Project a named variable list ('basic', 'pdd'), a list, or a comma string.
+
+    A named list stands for those of its variables that the table has. Variables asked
+    for one by one must exist.
+    """
+    if isinstance(name_or_list, str) and name_or_list in OUTPUT_VARIABLES:
+        names = [n for n in OUTPUT_VARIABLES[name_or_list] if n in df.columns]
+    elif isinstance(name_or_list, str):
+        names = [s.strip() for s in name_or_list.split(",") if s.strip()]
     else:
         names = list(name_or_list)
     if absent := [n for n in names if n not in df.columns]:
