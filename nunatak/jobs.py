@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nunatak.plans import balance, dem, ensembles, flux_report, forcing, forcing_jobs, forcing_remap, glaciers, grids, velocity
+from nunatak.plans import balance, dem, ensembles, flux_report, forcing, forcing_jobs, forcing_remap, glaciers, grids, regional, run_options, velocity
 from nunatak.streaming import daily_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -93,6 +93,10 @@ JOBS: dict[str, Job] = {
         "glacier_balance_series": glaciers.glacier_balance_series,
         "glacier_mass_budget": glaciers.glacier_mass_budget,
         "glacier_inventory_check": glaciers.glacier_inventory_check,
+        "regional_forcing_build": regional.regional_forcing_build,
+        "climate_forcing_build": regional.climate_forcing_build,
+        "run_option_set": run_options.run_option_set,
+        "unknown_run_choices": run_options.unknown_run_choices,
 }
 
 

@@ -100,6 +100,25 @@ def fill_gaps(
     return kept.unionByName(filled)
 
 
+def filled_outward(field: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``field`` with every gap (NaN) filled from its surroundings, and the sweep that filled each cell.
+
+    A sweep gives each gap beside filled cells the mean of those edge neighbours; observed
+    cells have sweep 0. A field without any value stays as it is, with sweep -1.
+    """
+    field, sweep = field.copy(), np.where(np.isnan(field), -1, 0)
+    around = lambda a: a[:-2, 1:-1] + a[2:, 1:-1] + a[1:-1, :-2] + a[1:-1, 2:]
+    step = 0
+    while (sweep < 0).any() and (sweep >= 0).any():
+        step += 1
+        known = sweep >= 0
+        count = around(np.pad(known, 1).astype(int))
+        new = ~known & (count > 0)
+        field[new] = around(np.pad(np.where(known, field, 0.0), 1))[new] / count[new]
+        sweep[new] = step
+    return field, sweep
+
+
 def fill_gaps_tiled(
     cells: DataFrame, value: str, sweeps: int, groups: Sequence[str] = (), tile: int = 256
 ) -> DataFrame:

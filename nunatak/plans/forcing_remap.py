@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nunatak.model import FINE_1000, WRF_2500
+from nunatak.operators.fill import filled_outward
 from nunatak.operators.grid import grid_cells
 from nunatak.operators.remap import apply_weights, bilinear_weights, conservative_weights, remap_conservative2
 from nunatak.plans.forcing import VALUES, clean_daily_cells, monthly_stats
@@ -65,21 +66,14 @@ def forcing_remap_conservative2(spark: SparkSession, root: str) -> DataFrame:
 def _filled_month(rows: pd.DataFrame) -> pd.DataFrame:
     """One run and month on the whole target grid: each sweep gives empty cells the mean of their filled edge neighbours."""
     shape = (FINE_1000.ny, FINE_1000.nx)
-    field, sweep = np.zeros((len(VALUES), *shape)), np.full(shape, -1)
-    field[:, rows.iy, rows.ix] = rows[VALUES].to_numpy().T
-    sweep[rows.iy, rows.ix] = 0
-    step = 0
-    while (sweep < 0).any():
-        step += 1
-        known = np.pad(sweep >= 0, 1).astype(float)
-        values = np.pad(field, ((0, 0), (1, 1), (1, 1)))
-        around = lambda a: a[..., :-2, 1:-1] + a[..., 2:, 1:-1] + a[..., 1:-1, :-2] + a[..., 1:-1, 2:]
-        new = (sweep < 0) & (around(known) > 0)
-        field[:, new] = around(values)[:, new] / around(known)[new]
-        sweep[new] = step
+    filled = {}
+    for v in VALUES:
+        field = np.full(shape, np.nan)
+        field[rows.iy, rows.ix] = rows[v]
+        filled[v], sweep = filled_outward(field)
     iy, ix = np.indices(shape)
     out = {"run_id": rows.run_id.iloc[0], "month": rows.month.iloc[0], "iy": iy.ravel(), "ix": ix.ravel()}
-    return pd.DataFrame(out | {v: field[k].ravel() for k, v in enumerate(VALUES)} | {"sweep": sweep.ravel()})
+    return pd.DataFrame(out | {v: f.ravel() for v, f in filled.items()} | {"sweep": sweep.ravel()})
 
 
 def forcing_remap_gap_fill(spark: SparkSession, root: str) -> DataFrame:

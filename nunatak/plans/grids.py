@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nunatak.functions.projection import geographic_to_rotated, rotated_to_geographic
 from nunatak.model import RESOLUTIONS
 from nunatak.operators.grid import centre_x, centre_y, grid_cells, grid_size_at
-from nunatak.sources.descriptors import load_grids, parse_grid_descriptors
+from nunatak.sources.descriptors import GridSpec, load_grids, parse_grid_descriptors
 from nunatak.sources.tables import read_table
 
 
@@ -17,14 +17,14 @@ def grid_descriptor_parse(spark: SparkSession, root: str) -> DataFrame:
     return parse_grid_descriptors(read_table(spark, root, "grid_lines"))
 
 
-def _grids(spark: SparkSession, root: str):
+def region_grids(spark: SparkSession, root: str) -> dict[str, GridSpec]:
     return load_grids(read_table(spark, root, "grid_lines"))
 
 
 def cell_centres_lonlat(spark: SparkSession, root: str) -> DataFrame:
     """Every cell centre of every projected grid in metres and geographic degrees."""
     parts = []
-    for gid, g in sorted(_grids(spark, root).items()):
+    for gid, g in sorted(region_grids(spark, root).items()):
         if g.gridtype != "projection":
             continue
         cells = grid_cells(spark, g.nx, g.ny)
@@ -39,7 +39,7 @@ def cell_centres_lonlat(spark: SparkSession, root: str) -> DataFrame:
 
 def rotated_pole_coords(spark: SparkSession, root: str, grid_id: str = "rot_005") -> DataFrame:
     """Geographic lon/lat of each cell of the rotated-pole grid."""
-    g = _grids(spark, root)[grid_id]
+    g = region_grids(spark, root)[grid_id]
     cells = grid_cells(spark, g.nx, g.ny)
     rl = F.lit(g.x0) + F.col("ix") * F.lit(g.dx)
     rp = F.lit(g.y0) + F.col("iy") * F.lit(g.dy)
@@ -49,7 +49,7 @@ def rotated_pole_coords(spark: SparkSession, root: str, grid_id: str = "rot_005"
 
 def cell_corner_bounds(spark: SparkSession, root: str, grid_id: str = "fine_1000") -> DataFrame:
     """Four geographic corners (counter-clockwise from lower-left) of every cell."""
-    g = _grids(spark, root)[grid_id]
+    g = region_grids(spark, root)[grid_id]
     proj = g.projection()
     cells = grid_cells(spark, g.nx, g.ny)
     corners = []
@@ -63,7 +63,7 @@ def cell_corner_bounds(spark: SparkSession, root: str, grid_id: str = "fine_1000
 
 def grid_size_at_resolution(spark: SparkSession, root: str, base: str = "src_500", base_res: int = 500) -> DataFrame:
     """Domain grid sizes at each run resolution, derived from the 500 m grid."""
-    g = _grids(spark, root)[base]
+    g = region_grids(spark, root)[base]
     rows = []
     for res in RESOLUTIONS:
         nx, ny = grid_size_at(g.nx, g.ny, base_res, res)
@@ -71,18 +71,23 @@ def grid_size_at_resolution(spark: SparkSession, root: str, base: str = "src_500
     return spark.createDataFrame(rows, "res int, nx int, ny int, x0 double, y0 double")
 
 
+def rotated_source_index(s: GridSpec, t: GridSpec, cells: DataFrame) -> DataFrame:
+    """(iy, ix, fx, fy): where the centres of ``cells`` on grid ``t`` lie on the rotated-pole grid ``s``, in grid indices."""
+    lon, lat = t.projection().inverse(centre_x(t), centre_y(t))
+    # inline() gives each step its own columns; else every use would repeat the whole expression behind it
+    at = cells.select("iy", "ix", F.inline(F.array(F.struct(lon.alias("lon"), lat.alias("lat")))))
+    rlon, rlat = geographic_to_rotated(F.col("lon"), F.col("lat"), s.pole_lon, s.pole_lat)
+    return at.select("iy", "ix", F.inline(F.array(F.struct(((rlon - s.x0) / s.dx).alias("fx"), ((rlat - s.y0) / s.dy).alias("fy")))))
+
+
 def rotated_remap_weights(spark: SparkSession, root: str, source: str = "rot_005", target: str = "fine_1000") -> DataFrame:
     """Bilinear weights from the regional model's rotated-pole grid to the model grid, to be written once and reused.
 
     Targets of which a corner with a weight lies outside the source grid have no rows.
     """
-    grids = _grids(spark, root)
+    grids = region_grids(spark, root)
     s, t = grids[source], grids[target]
-    lon, lat = t.projection().inverse(centre_x(t), centre_y(t))
-    # inline() gives each step its own columns; else every use would repeat the whole expression behind it
-    at = grid_cells(spark, t.nx, t.ny).select("iy", "ix", F.inline(F.array(F.struct(lon.alias("lon"), lat.alias("lat")))))
-    rlon, rlat = geographic_to_rotated(F.col("lon"), F.col("lat"), s.pole_lon, s.pole_lat)
-    at = at.select("iy", "ix", F.inline(F.array(F.struct(((rlon - s.x0) / s.dx).alias("fx"), ((rlat - s.y0) / s.dy).alias("fy")))))
+    at = rotated_source_index(s, t, grid_cells(spark, t.nx, t.ny))
     at = at.select("iy", "ix", F.floor("fx").cast("int").alias("i"), F.floor("fy").cast("int").alias("j"), "fx", "fy")
     a, b = F.col("fx") - F.col("i"), F.col("fy") - F.col("j")
     corners = F.array(*[

@@ -42,6 +42,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("poly_id", _L), ("ring_id", _I), ("seq", _I), ("lon", _D), ("lat", _D), ("name", _S),
     ),
     "glacier_inventory": _schema(("poly_id", _L), ("area_km2", _D), ("image_year", _I)),
+    "regional_fields": _schema(
+        ("run_id", _L), ("year", _I), ("month", _I), ("iy", _I), ("ix", _I), ("smb", _D), ("tas", _D), ("pr", _D), ("mask", _I)
+    ),
+    "option_presets": _schema(("kind", _S), ("choice", _S), ("pos", _I), ("opt_key", _S), ("opt_value", _S)),
+    "run_choices": _schema(("run_id", _S), ("kind", _S), ("choice", _S)),
     "grid_lines": _schema(("grid_id", _S), ("line_no", _I), ("line", _S)),
     "flux_sheets": _schema(
         ("sheet", _S), ("basin_id", _L), ("line", _I), ("sector", _D),
