@@ -1,8 +1,8 @@
 """Every byte covered by a string of 100 bytes that also starts earlier in the corpus.
 
-All strings of a text that share the same smallest 32 bytes, by hash, form a block; equal
-strings lie in blocks with the same 32 bytes at the same distance. Blocks that are equal as a
-whole repeat as a whole. Where blocks share the 32 bytes but differ, which is so at the
+All strings of a text that share the same smallest 48 bytes, by hash, form a block; equal
+strings lie in blocks with the same 48 bytes at the same distance. Blocks that are equal as a
+whole repeat as a whole. Where blocks share the 48 bytes but differ, which is so at the
 ends of a repeat, their strings are compared one by one.
 """
 
@@ -17,7 +17,7 @@ from nunatak.llm.spans import Parts, by_document, parts, repeats, without
 from nunatak.llm.text import read
 from nunatak.session import reliable_checkpoint
 
-LENGTH, ANCHOR = 100, 32
+LENGTH, ANCHOR = 100, 48
 #: Places looked at together; the lower bits of a hash make room for one.
 SLICE, PLACE = 1 << 18, np.uint64((1 << 19) - 1)
 
