@@ -135,6 +135,15 @@ def test_lines(spark):
     assert left[2] == f"{prose(30, 8)}\nshort line" and 3 not in left and left[1] == rows[0][1]
 
 
+def test_line_fingerprint_is_the_majority_of_word_hashes(spark):
+    words = [prose(n, 6).split() for n in (5, 6, 40, 301)]
+    lines = spark.createDataFrame([(1, i, w) for i, w in enumerate(words)] + [(1, 0, words[0]), (2, 0, words[0])], "doc_id long, key long, w array<string>")
+    for r in line_dedup.distinct_lines(lines).collect():
+        hashes = [xxhash.xxh64_intdigest(w, 42) for w in words[r.key]]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert (r.bits % (1 << 64), r.n) == (want, 3 if r.key == 0 else 1)
+
+
 def test_benchmark_passages(docs, odd, spark):
     items = spark.createDataFrame([(1, PASSAGE), (2, "one two"), (3, None), (4, prose(50, 77))], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()}
