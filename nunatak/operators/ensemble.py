@@ -6,7 +6,7 @@ partitioning is reproducible.
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -83,11 +83,16 @@ def bootstrap_rows(spark: SparkSession, table: DataFrame, n: int, order: str, se
 
 
 def parameter_sweep(spark: SparkSession, values: Mapping[str, Sequence]) -> DataFrame:
-    """Cartesian product of value lists in list order, the last list varying fastest."""
-    names = list(values)
-    rows = [(i, *combo) for i, combo in enumerate(itertools.product(*[values[k] for k in names]))]
-    schema = ", ".join(["id int", *[f"`{k}` double" for k in names]])
-    return spark.createDataFrame([(r[0], *[float(x) for x in r[1:]]) for r in rows], schema)
+    """Every combination of the value lists in list order, the last list varying fastest.
+
+    A combination follows from its number, so only the lists themselves are held by the driver.
+    """
+    sizes = [len(v) for v in values.values()]
+    columns = []
+    for k, (name, choices) in enumerate(values.items()):
+        place = F.floor(F.col("id") / math.prod(sizes[k + 1 :])) % len(choices)
+        columns.append(F.get(F.array(*[F.lit(float(x)) for x in choices]), place.cast("int")).alias(name))
+    return spark.range(math.prod(sizes)).select(F.col("id").cast("int").alias("id"), *columns)
 
 
 def duplicate_names(a: Sequence[str], b: Sequence[str]) -> list[str]:

@@ -70,9 +70,10 @@ def preset_lookup(choices: DataFrame, presets: DataFrame) -> tuple[DataFrame, Da
 
 
 def distinct_in_order(df: DataFrame, key: Column | str, pos: str) -> DataFrame:
-    """First occurrence of each key (by position), in position order."""
-    from pyspark.sql import Window
+    """First occurrence of each key (by position, null first), in position order.
 
+    Copies of a key collapse in each map task, so that a frequent key never lands whole in one task.
+    """
     k = F.col(key) if isinstance(key, str) else key
-    w = Window.partitionBy(k).orderBy(pos)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn").orderBy(pos)
+    row = F.struct(F.col(pos).alias("pos"), F.struct(*df.columns).alias("row"))
+    return df.groupBy(k.alias("_key")).agg(F.min(row).alias("_first")).select("_first.row.*").orderBy(pos)

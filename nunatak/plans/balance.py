@@ -84,7 +84,11 @@ def _years_exploded(targets: DataFrame, annual: DataFrame) -> DataFrame:
 
 
 def remap_bilinear_years(annual: DataFrame, weights: DataFrame) -> DataFrame:
-    """Every year of ``annual`` remapped to every target holding weights."""
+    """Every year of ``annual`` remapped to every target holding weights.
+
+    The annual table is stored once, as its years are listed before it is joined.
+    """
+    annual = reliable_checkpoint(annual)
     remapped = apply_weights(annual, weights, ["climatic_mass_balance"], ["year"])
     targets = weights.select(F.col("dst_iy").alias("iy"), F.col("dst_ix").alias("ix")).distinct()
     full = _years_exploded(targets, annual)
@@ -142,7 +146,7 @@ def balance_time_mean(spark: SparkSession, root: str) -> DataFrame:
 
 def balance_remap_nearest(spark: SparkSession, root: str) -> DataFrame:
     """Nearest-neighbour remap of the annual balance to the 100 m model cells."""
-    annual = annual_balance(spark, root)
+    annual = reliable_checkpoint(annual_balance(spark, root))
     targets = model_targets(spark, root)
     x = F.lit(FINE_100.x0) + F.col("ix") * F.lit(FINE_100.dx)
     y = F.lit(FINE_100.y0) + F.col("iy") * F.lit(FINE_100.dy)

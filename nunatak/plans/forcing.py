@@ -212,10 +212,10 @@ def forcing_snapshot_days(
 
     The snapshot list is generated from the parameters (its length is known before the
     job runs) and broadcast; the semi join runs before de-duplication, which is exact
-    because the day is part of the de-duplication key.
+    because the day is part of the de-duplication key. The scan reads start to end only.
     """
     snaps = spark.range(1).select(F.explode(step_dates(start, end, step)).alias("day"))
-    raw = read_table(spark, root, "daily_fields").withColumn("_day", utc_day("time"))
+    raw = _raw_between(read_table(spark, root, "daily_fields"), start, end).withColumn("_day", utc_day("time"))
     raw = raw.join(F.broadcast(snaps.withColumnRenamed("day", "_day")), "_day", "left_semi").drop("_day")
     clean = clean_daily_cells(raw)
     return clean.select("run_id", "day", "iy", "ix", "ice_surface_temp", "climatic_mass_balance")

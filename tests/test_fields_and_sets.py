@@ -64,6 +64,16 @@ def test_cell_joins_and_sets(spark):
     assert [r.n for r in d.collect()] == ["q"]
 
 
+def test_small_set_operations(spark):
+    a, b = (spark.createDataFrame([(x,) for x in xs], "n string") for xs in (["p", "q", "q"], ["q", "r", None]))
+    assert sorted(str(r.n) for r in cellsets.union_keys(a, b, "n").collect()) == ["None", "p", "q", "r"]
+    assert [r.n for r in cellsets.sort_keys(b, "n").collect()] == [None, "q", "r"]
+    assert cellsets.merge_time([a, b]).count() == 6
+    assert {(r.n, r[1]) for r in cellsets.record_count(a.withColumnRenamed("n", "k"), ["k"]).toDF("n", "c").collect()} == {("p", 1), ("q", 2)}
+    maps = spark.createDataFrame([({"b": 1, "a": 2},), ({"c": 3, "a": 4},), (None,)], "m map<string,int>")
+    assert [r.key for r in cellsets.distinct_map_keys(maps, "m").collect()] == ["a", "b", "c"]
+
+
 def test_stack_by_position(spark):
     fields_df = spark.createDataFrame([("f_b.nc", 0, 2.0), ("f_a.nc", 0, 1.0)], "src string, iy int, v double")
     times = spark.createDataFrame([("1997-01-01",), ("1998-01-01",)], "time string")

@@ -6,7 +6,7 @@ import pytest
 
 from nunatak.jobs import JOBS
 from nunatak.plans import job_statement, statement_names
-from nunatak.plans.compare import compare
+from tests.compare import compare
 
 # fixed-size grid jobs: their output does not depend on the scale, run them once
 GRID_ONLY = {"cell_centres_lonlat", "cell_corner_bounds", "rotated_pole_coords", "grid_descriptor_parse", "grid_size_at_resolution"}

@@ -274,7 +274,7 @@ def test_parameter_sweep_order():
     s = local_session()
     out = parameter_sweep(s, {"sia_e": [1.0, 3.0], "ppq": [0.5], "tefo": [0.02], "phi": [20, 30, 40]}).orderBy("id").collect()
     assert len(out) == 6
-    assert tuple(out[0])[1:] == (1.0, 0.5, 0.02, 20.0) and tuple(out[-1])[1:] == (3.0, 0.5, 0.02, 40.0)
+    assert [tuple(r) for r in out] == [(3 * i + j, a, 0.5, 0.02, phi) for i, a in enumerate((1.0, 3.0)) for j, phi in enumerate((20.0, 30.0, 40.0))]
 
 
 # ------------------------------------------------------------------------ de-duplication
