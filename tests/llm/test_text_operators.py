@@ -130,18 +130,21 @@ def test_lines(spark):
     rows = [(1, f"{line}\nshort line"), (2, f"{prose(30, 8)}\n{line.upper()}!\nshort line"), (3, line), (4, None), (5, near), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {(r.doc_id, r.line) for r in line_dedup.repeated_lines(docs).collect()}
-    assert {(2, 1), (3, 0)} <= got <= {(2, 1), (3, 0), (5, 0)}
+    assert got == {(2, 1), (3, 0), (5, 0)}
     left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert left[2] == f"{prose(30, 8)}\nshort line" and 3 not in left and left[1] == rows[0][1]
 
 
-def test_line_fingerprint_is_the_majority_of_word_hashes(spark):
-    words = [prose(n, 6).split() for n in (5, 6, 40, 301)]
-    lines = spark.createDataFrame([(1, i, w) for i, w in enumerate(words)] + [(1, 0, words[0]), (2, 0, words[0])], "doc_id long, key long, w array<string>")
-    for r in line_dedup.distinct_lines(lines).collect():
-        hashes = [xxhash.xxh64_intdigest(w, 42) for w in words[r.key]]
-        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-        assert (r.bits % (1 << 64), r.n) == (want, 3 if r.key == 0 else 1)
+def test_lines_with_a_fifth_of_their_words_changed_are_near(spark):
+    rows = []
+    for n in [*range(5, 41), 60, 101]:
+        words = [f"w{n}x{i}" for i in range(n)]
+        for k in (n // 5, n // 5 + 1):  # spread evenly, so that words agree in short runs only
+            changed = {(j + 1) * n // (k + 1) for j in range(k)}
+            rows.append((1000 * k + n, " ".join(f"new{k}x{n}x{i}" if i in changed else w for i, w in enumerate(words))))
+        rows.append((n, " ".join(words)))
+    got = {r.doc_id for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1000 * (n // 5) + n for n in [*range(5, 41), 60, 101]}
 
 
 def test_benchmark_passages(docs, odd, spark):
