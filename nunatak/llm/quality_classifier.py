@@ -2,28 +2,36 @@
 
 One view of a document is its text, the other what is known about its page. A classifier
 for each view labels documents that nobody has labelled; those it is sure of teach the
-classifier of the other view, for some rounds. Labels held back then calibrate both, and
-their calibrated scores are combined to score all documents.
+classifier of the other view, for some rounds. All documents without labels take part: their
+features are counted and the regressions fitted where they are stored. Labels held back then
+calibrate both views, and their calibrated scores are combined to score all documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nunatak.llm.decontamination import plain_words
 from nunatak.llm.text import packed, read
+from nunatak.session import reliable_checkpoint, scratch_path
 
-#: Documents to learn from, with and without labels: those with the smallest hashes of their ids. More don't change the result much.
-LABELLED, POOL = 10_000, 10_000
+#: Labelled documents to learn from: those with the smallest hashes of their ids.
+LABELLED = 10_000
 ROUNDS, SURE = 3, 0.98
 #: A feature counts if it is in so many documents of the sample and so many deviations off the average.
-LEAST, DEVIATIONS = 5, 4.0
+LEAST, DEVIATIONS, MOST = 5, 4.0, 400
+#: How small weights are kept.
+KEEP = 0.2
 TARGETS = ("quality", "toxic")
 VIEWS = ("text", "page")
 
@@ -54,7 +62,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, weight: float = 0.2, steps: int = 30) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, weight: float = KEEP, steps: int = 30) -> np.ndarray:
     """Weights of a logistic regression with a constant in the last column, by Newton's method; ``weight`` keeps them small."""
     x = np.c_[x, np.ones(len(x))]
     w, keep = np.zeros(x.shape[1]), np.r_[np.full(x.shape[1] - 1, weight), 1e-3]
@@ -75,7 +83,7 @@ class View:
     constant: float
 
     @classmethod
-    def fit(cls, rows: list[np.ndarray], y: np.ndarray, most: int = 400) -> View:
+    def fit(cls, rows: list[np.ndarray], y: np.ndarray, most: int = MOST) -> View:
         """From feature numbers and labels 0 or 1; the ``most`` telling features are used. One class only, or no rows, gives a constant."""
         rate = (y.sum() + 0.5) / (len(y) + 1)
         if not len(y) or y.min() == y.max():
@@ -109,48 +117,131 @@ class Model:
         return _sigmoid(np.clip(scores, -15, 15) @ self.mix[:-1] + self.mix[-1])
 
 
-def co_train(sample: dict[str, list[np.ndarray]], labels: np.ndarray) -> Model:
-    """A model from feature numbers by view and labels 0, 1 or, where there is none, NaN. Every fifth label is held back for calibration."""
-    known = np.flatnonzero(~np.isnan(labels))
-    held, taught, pool = known[::5], np.setdiff1d(known, known[::5]), np.flatnonzero(np.isnan(labels))
-    lessons = {v: (taught, labels[taught]) for v in VIEWS}
-    for _ in range(ROUNDS):
-        views = {v: View.fit([sample[v][i] for i in at], y) for v, (at, y) in lessons.items()}
-        for v, other in zip(VIEWS, VIEWS[::-1]):
-            p = _sigmoid(np.array([views[v].score(sample[v][i]) for i in pool]))
-            sure = (p > SURE) | (p < 1 - SURE)
-            lessons[other] = np.r_[taught, pool[sure]], np.r_[labels[taught], (p[sure] > 0.5).astype(float)]
-    views = {v: View.fit([sample[v][i] for i in at], y) for v, (at, y) in lessons.items()}
-    if not len(held) or labels[held].min() == labels[held].max():
+#: What is learnt: each target by each view.
+TASKS = [(t, v) for t in TARGETS for v in VIEWS]
+Views = dict[tuple[str, str], View]
+
+
+def _lessons(batch: pa.RecordBatch, views: Views) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
+    """For each of TASKS the features and labels to learn from: known labels, and those the other view is sure of."""
+    held = batch.column("held").to_numpy(zero_copy_only=False)
+    rows = {v: [np.asarray(x.values).astype(np.int64) for x in batch.column(v)] for v in VIEWS}
+    for k, (t, v) in enumerate(TASKS):
+        known = batch.column(t).to_numpy(zero_copy_only=False).astype(float)
+        other = VIEWS[1 - VIEWS.index(v)]
+        p = _sigmoid(np.array([views[t, other].score(r) for r in rows[other]]))
+        guess = np.where(p > SURE, 1.0, np.where(p < 1 - SURE, 0.0, np.nan))
+        y = np.where(np.isnan(known), guess, np.where(held, np.nan, known))
+        at = np.flatnonzero(~np.isnan(y))
+        yield k, [rows[v][i] for i in at], y[at]
+
+
+def _counts(rows: DataFrame, views: Views) -> DataFrame:
+    """In how many lessons of each task a feature is, ``n``, and in how many with label 1, ``ones``. Feature -1 is in all."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, found, y in _lessons(batch, views):
+                features, at = np.unique(np.concatenate([np.full(len(y), -1), *found]), return_inverse=True)
+                ones = np.bincount(at, np.r_[y, np.repeat(y, [len(r) for r in found])], len(features))
+                columns = [np.full(len(features), k), features, np.bincount(at, minlength=len(features)), ones.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["task", "feature", "n", "ones"])
+
+    found = rows.mapInArrow(of, "task long, feature long, n long, ones long")
+    return found.groupBy("task", "feature").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones")).where(f"n >= {LEAST} or feature = -1")
+
+
+def _dense(columns: Column, size: int) -> Column:
+    """Rows of ``size`` numbers, 1 in ``columns`` and 0 elsewhere."""
+
+    @F.pandas_udf("array<double>")
+    def of(columns: pd.Series) -> pd.Series:
+        x = np.zeros((len(columns), size))
+        for row, at in zip(x, columns):
+            row[at] = 1
+        return pd.Series(list(x))
+
+    return of(columns)
+
+
+def _refit(rows: DataFrame, views: Views) -> Views:
+    """New views, each taught by the other one over all ``rows``. Only counts, chosen features and weights leave the cluster."""
+    counts = reliable_checkpoint(_counts(rows, views))
+    totals = {r.task: (r.n, r.ones) for r in counts.where("feature = -1").collect()}
+    new, used = {}, {}
+    for k, task in enumerate(TASKS):
+        n, ones = totals.get(k, (0, 0))
+        rate = (ones + 0.5) / (n + 1)
+        new[task] = View({}, float(np.log(rate / (1 - rate))))
+        if 0 < ones < n:
+            off = F.abs(F.col("ones") - F.col("n") * rate) / F.sqrt(F.col("n") * (rate * (1 - rate)))
+            best = counts.where((F.col("task") == k) & (F.col("feature") >= 0)).withColumn("off", off).where(F.col("off") >= DEVIATIONS)
+            used[k] = np.sort([r.feature for r in best.orderBy(F.desc("off"), "feature").limit(MOST).collect()]).astype(np.int64)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, found, y in _lessons(batch, views):
+                if len(used.get(k, ())):
+                    columns = [np.flatnonzero(np.isin(used[k], r)).astype(np.int16) for r in found]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(y), k)), pa.array(columns, pa.list_(pa.int16())), pa.array(y)], names=["task", "columns", "label"])
+
+    lessons = reliable_checkpoint(rows.mapInArrow(chosen, "task long, columns array<short>, label double").groupBy("task", "columns", "label").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    for k, features in used.items():
+        if not len(features):
+            continue
+        x = lessons.where(F.col("task") == k).select(array_to_vector(_dense(F.col("columns"), len(features))).alias("features"), "label", "weight")
+        fit = LogisticRegression(regParam=KEEP / totals[k][0], standardization=False, weightCol="weight", maxIter=100, tol=1e-6).fit(x)
+        new[TASKS[k]] = View(dict(zip(features.tolist(), fit.coefficients.toArray().tolist())), float(fit.intercept))
+    return new
+
+
+def _calibrated(views: dict[str, View], sample: dict[str, list[np.ndarray]], labels: np.ndarray) -> Model:
+    """``views`` combined by what they say about labels held back."""
+    if not len(labels) or labels.min() == labels.max():
         return Model(views, np.array([1.0, 0.0, 0.0]))
-    scores = np.array([[np.clip(views[v].score(sample[v][i]), -15, 15) for v in VIEWS] for i in held])
-    calibrated = [_logistic(scores[:, [k]], labels[held], 0.1) for k in range(2)]
+    scores = np.column_stack([np.clip([views[v].score(r) for r in sample[v]], -15, 15) for v in VIEWS])
+    calibrated = [_logistic(scores[:, [k]], labels, 0.1) for k in range(2)]
     logits = np.column_stack([scores[:, k] * c[0] + c[1] for k, c in enumerate(calibrated)])
-    w = _logistic(logits, labels[held], 0.1)
+    w = _logistic(logits, labels, 0.1)
     return Model(views, np.array([w[0] * calibrated[0][0], w[1] * calibrated[1][0], w[0] * calibrated[0][1] + w[1] * calibrated[1][1] + w[2]]))
 
 
-def _sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
+def _features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Features by view of LABELLED documents with labels and of all without, stored. Every fifth labelled document is ``held`` back."""
+    known = labels.where("doc_id is not null").groupBy("doc_id").agg(*[F.max(t).cast("double").alias(t) for t in TARGETS])
     order = F.xxhash64(F.lit(11), "doc_id")
-    known = labels.where("doc_id is not null").groupBy("doc_id").agg(*[F.max(t).alias(t) for t in TARGETS])
     chosen = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(order).limit(LABELLED)
-    pool = docs.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti").distinct().orderBy(order).limit(POOL)
-    wanted = chosen.unionByName(pool, allowMissingColumns=True)  # LABELLED + POOL rows at most
+    chosen = reliable_checkpoint(chosen.withColumn("held", F.pmod(F.xxhash64(F.lit(13), "doc_id"), F.lit(5)) == 0))
 
-    @F.pandas_udf("array<long>")
-    def of_text(texts: pd.Series) -> pd.Series:
-        return texts.map(text_features)
+    @F.pandas_udf("text array<long>, page array<long>")
+    def of(texts: pd.Series, langs: pd.Series, sources: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"text": texts.map(text_features), "page": [page_features(*x) for x in zip(langs, sources, sizes)]})
 
-    rows = docs.join(F.broadcast(wanted), "doc_id").select("doc_id", "lang", "source", F.col("n_chars").cast("double"), *TARGETS, of_text(F.coalesce("text", F.lit(""))).alias("features"))
-    return rows.toArrow().to_pandas().drop_duplicates("doc_id").sort_values("doc_id")
+    found = of(F.coalesce("text", F.lit("")), "lang", "source", F.col("n_chars").cast("double")).alias("f")
+    taught = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", *TARGETS, "held", found)
+    none = [F.lit(None).cast("double").alias(t) for t in TARGETS]
+    others = docs.join(known.select("doc_id"), "doc_id", "left_anti").select("doc_id", *none, F.lit(False).alias("held"), found)
+    path = scratch_path(docs.sparkSession, "features")
+    taught.union(others).select("doc_id", *TARGETS, "held", "f.*").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def train(docs: DataFrame, labels: DataFrame) -> dict[str, Model]:
-    """A model for each of TARGETS from at most LABELLED and POOL documents."""
-    rows = _sample(docs, labels)
-    page = [page_features(*x) for x in rows[["lang", "source", "n_chars"]].itertuples(index=False)]
-    views = {"text": list(rows["features"]), "page": page}
-    return {t: co_train(views, rows[t].to_numpy(float)) for t in TARGETS}
+    """A model for each of TARGETS from LABELLED documents at most and all documents without labels."""
+    rows = _features(docs, labels)
+    sample = rows.where(" or ".join(f"{t} is not null" for t in TARGETS)).toArrow().to_pandas().drop_duplicates("doc_id").sort_values("doc_id")
+    held = sample["held"].to_numpy(bool)
+    views: Views = {}
+    for t, v in TASKS:
+        taught = sample[~held & sample[t].notna()]
+        views[t, v] = View.fit(list(taught[v]), taught[t].to_numpy(float))
+    for _ in range(ROUNDS if len(sample) else 0):
+        views = _refit(rows, views)
+    models = {}
+    for t in TARGETS:
+        asked = sample[held & sample[t].notna()]
+        models[t] = _calibrated({v: views[t, v] for v in VIEWS}, {v: list(asked[v]) for v in VIEWS}, asked[t].to_numpy(float))
+    return models
 
 
 def scores(models: dict[str, Model], text: Column, lang: Column, source: Column, size: Column) -> Column:

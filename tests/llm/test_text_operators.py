@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -209,6 +210,16 @@ def test_classifier_on_held_out_documents(spark):
     assert quality_classifier.scored(docs.limit(5), known.limit(0)).count() == 5
 
 
+def test_classifier_learns_from_every_document_without_a_label(spark):
+    junk = F.col("doc_id") % 2 == 0
+    ids = spark.range(11_000).select(F.col("id").alias("doc_id"))
+    late = ids.where("doc_id >= 400").orderBy(F.xxhash64(F.lit(11), "doc_id").desc()).limit(500).withColumn("late", F.lit(True))
+    text = F.concat_ws(" ", F.lit("some plain words"), F.when(junk & F.col("late"), "lateword"))
+    docs = ids.join(late, "doc_id", "left").select("doc_id", text.alias("text"), F.lit("en").alias("lang"), F.when(junk, "junk").otherwise("good").alias("source"), F.lit(30).alias("n_chars"))
+    labels = ids.where("doc_id < 400").select("doc_id", F.when(junk, 0).otherwise(1).alias("quality"), F.lit(0).alias("toxic"))
+    assert quality_classifier.train(docs, labels)["quality"].views["text"].weights[crc32(b"lateword")] < 0
+
+
 def test_pipeline_runs_on_odd_rows(spark, docs, odd, data_dir):
     for rows in (docs.select("doc_id", "text", "lang", "source", "n_chars"), odd.drop("words", "bits"), odd.drop("words", "bits").limit(0)):
         for name, stage in corpus_pipeline.STAGES:
