@@ -148,6 +148,14 @@ def test_lines_with_a_fifth_of_their_words_changed_are_near(spark):
     assert got == {1000 * (n // 5) + n for n in [*range(5, 41), 60, 101]}
 
 
+def test_long_lines_without_blanks_repeat(spark):
+    text = "冰川是由积雪压实而成的巨大冰体，它在重力作用下缓慢流动，并在漫长的岁月里不断塑造着山谷和平原的地貌。"
+    long = [f"{c * 12}" for c in "abcde"]
+    rows = [(1, text), (2, text), (3, "冰川"), (4, "冰川"), (5, " ".join(long)), (6, " ".join(long[:2] + long[3:]))]
+    got = {r.doc_id for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {2, 6}
+
+
 def test_benchmark_passages(docs, odd, spark):
     items = spark.createDataFrame([(1, PASSAGE), (2, "one two"), (3, None), (4, prose(50, 77))], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()}
