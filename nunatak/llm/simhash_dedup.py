@@ -189,7 +189,16 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_of_groups(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the document with the smallest ``doc_id`` stays, once for repeated rows."""
-    firsts = near_duplicates(docs, size, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    rows = packed(docs)
-    return rows.join(firsts, F.col("doc.doc_id").eqNullSafe(F.col("_id")), "left_semi").select("doc.*")
+    """``docs`` without near-duplicates: of each group the document with the smallest ``doc_id`` stays, once for repeated rows.
+
+    Of groups in which no row has a ``doc_id``, one row stays for each fingerprint.
+    """
+    firsts = near_duplicates(docs, size, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    firsts = reliable_checkpoint(firsts.groupBy(F.col("doc_id").alias("_id"), F.when(F.col("doc_id").isNull(), F.col("bits")).alias("_bits")).agg(F.count(F.lit(1)).alias("n")))
+    rows, named = packed(docs), F.col("doc.doc_id") == F.col("_id")
+    one = F.min_by("doc", F.xxhash64("doc.text")).alias("doc")
+    once = rows.join(firsts.where("n = 1"), named, "left_semi")
+    repeated = rows.join(firsts.where("n > 1"), named).groupBy("_id").agg(one).select("doc")
+    unnamed = rows.where("doc.doc_id is null").withColumn("_print", fingerprints(F.col("doc.text"), size))
+    unnamed = unnamed.join(firsts.where("_id is null"), F.col("_print") == F.col("_bits")).groupBy("_print").agg(one).select("doc")
+    return once.union(repeated).union(unnamed).select("doc.*")

@@ -100,6 +100,12 @@ def test_near_duplicates(docs, odd):
     assert simhash_dedup.first_of_groups(odd).columns == odd.columns
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (3, LONG), (None, LONG), (None, TEXTS[0]), (None, TEXTS[0]), (None, prose(50, 5))]
+    got = simhash_dedup.first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(1, PASSAGE), (3, LONG), (None, TEXTS[0]), (None, prose(50, 5))]))
+
+
 def test_repeated_strings_match_brute_force(docs):
     seen, want = set(), {}
     for i, t in enumerate(TEXTS):
