@@ -94,14 +94,14 @@ def by_document(spans: DataFrame) -> DataFrame:
 
 
 def _removed(spans: list | np.ndarray | None, size: int, least: int) -> list[tuple[int, int]]:
-    """Overlapping and touching spans joined, without those under ``least`` bytes."""
+    """Overlapping and touching spans joined, without those under ``least`` bytes that leave some of the text."""
     joined: list[list[int]] = []
     for start, end in sorted((s["start"], min(s["end"], size)) for s in (spans if spans is not None else ())):
         if joined and start <= joined[-1][1]:
             joined[-1][1] = max(joined[-1][1], end)
         elif end > start:
             joined.append([start, end])
-    return [(a, b) for a, b in joined if b - a >= least]
+    return [(a, b) for a, b in joined if b - a >= least or b - a == size]
 
 
 def cut(text: Column, spans: Column, least: int = 1) -> Column:

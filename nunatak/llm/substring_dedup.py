@@ -16,7 +16,7 @@ from nunatak.llm.text import read
 
 #: Least and most bytes of a chunk, and the bits that are zero at its end: chunks have about 64 bytes.
 LEAST, MOST, ZEROS = 32, 1024, 5
-#: Repeated chunks in a row are removed from this many bytes on. Shorter ones may be common phrases.
+#: Repeated chunks in a row are removed from this many bytes on. Shorter ones may be common phrases, unless they are the whole text.
 PASSAGE = 64
 
 _GEAR = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 64, 256, np.uint64)

@@ -131,6 +131,12 @@ def test_chunks_meet_again_after_an_insertion(docs):
     assert kept[0].kept == TEXTS[0]
 
 
+def test_short_copies_of_whole_texts_are_removed(spark):
+    rows = [(1, "a short text"), (2, "a short text"), (3, "a short text, longer")]
+    got = substring_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept for r in got} == {1: rows[0][1], 2: "", 3: rows[2][1]}
+
+
 def test_lines(spark):
     line = prose(40, 9)
     near = line.replace(line.split()[20], "changed", 1)
