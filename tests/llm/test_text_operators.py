@@ -168,6 +168,15 @@ def test_long_lines_without_blanks_repeat(spark):
     assert got == {2, 6}
 
 
+def test_lines_of_the_same_words_in_other_orders(spark):
+    words, rows = [f"tag{i}" for i in range(20)], []
+    for i in range(8):
+        order = list(np.random.default_rng(i).permutation(words))
+        rows += [(2 * i, " ".join(order)), (2 * i + 1, " ".join(order[1:] + order[:1]))]
+    got = {r.doc_id for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == set(range(1, 16, 2))
+
+
 def test_benchmark_passages(docs, odd, spark):
     items = spark.createDataFrame([(1, PASSAGE), (2, "one two"), (3, None), (4, prose(50, 77))], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()}
