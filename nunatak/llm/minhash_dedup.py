@@ -3,7 +3,8 @@
 A text is the set of its runs of a few words. For each of many universal hash functions the
 smallest value over the set is kept; two sets have the same one as often as they have shingles
 in common. Minima are joined into bands, and texts that agree in a band are candidates. One bit
-of every minimum makes a signature that rules out most of the others before sets are compared.
+of every minimum makes a signature, and a bitmap of the set shows how many shingles differ at
+least. Both rule out nearly all others before sets are compared.
 Copies count as one text throughout, so that a large group of them costs one candidate.
 """
 
@@ -27,6 +28,8 @@ SIZE, PERCENT = 5, 85
 BANDS, ROWS = 32, 6
 #: Of the 192 bits of two such signatures 14 differ on average, and more than 37 once in ten million pairs.
 BITS = 37
+#: Bits of the bitmap in which every shingle turns one. Two bitmaps never differ in more bits than their sets in shingles.
+PLACES = 2048
 #: Shingles hashed by all functions at once.
 AT_ONCE = 1024
 
@@ -55,29 +58,40 @@ def minima(found: np.ndarray) -> np.ndarray:
 
 
 def sketches(text: Column, size: int = SIZE) -> Column:
-    """``n`` shingles, 128 bits ``high`` and ``low`` that name the set, its ``signature`` and the hash of each of its ``bands``."""
+    """``n`` shingles, 128 bits ``high`` and ``low`` that name the set, its ``signature``, its bitmap ``odd`` and the hash of each of its ``bands``."""
 
-    @F.pandas_udf("n long, high long, low long, signature array<long>, bands array<long>")
+    @F.pandas_udf("n long, high long, low long, signature array<long>, odd array<long>, bands array<long>")
     def of(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
             found = shingles(t, size)
             high, low = np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), "<i8").tolist()
             if not len(found):
-                rows.append((0, high, low, [], []))
+                rows.append((0, high, low, [], [], []))
                 continue
             least = minima(found)
             bands = np.array([xxhash.xxh64_intdigest(b.tobytes(), k) for k, b in enumerate(least.reshape(BANDS, ROWS))], np.uint64)
-            rows.append((len(found), high, low, np.packbits((least & np.uint64(1)).astype(np.uint8)).view("<i8"), bands.view(np.int64)))
-        return pd.DataFrame(rows, columns=["n", "high", "low", "signature", "bands"])
+            odd = np.bincount((found % np.uint64(PLACES)).astype(np.int64), minlength=PLACES) & 1
+            bits = [np.packbits(x.astype(np.uint8)).view("<i8") for x in (least & np.uint64(1), odd)]
+            rows.append((len(found), high, low, *bits, bands.view(np.int64)))
+        return pd.DataFrame(rows, columns=["n", "high", "low", "signature", "odd", "bands"])
 
     return of(F.coalesce(text, F.lit("")))
 
 
+def _differing(bits: str, n: int, a: str, b: str) -> str:
+    """In how many of ``n`` bits two sets' columns ``bits`` differ."""
+    return "(" + " + ".join(f"bit_count({a}.{bits}[{k}] ^ {b}.{bits}[{k}])" for k in range(n // 64)) + ")"
+
+
 def _alike(a: str, b: str) -> str:
-    """Whether the sizes and signatures of two sets allow them to be near."""
-    bits = " + ".join(f"bit_count({a}.signature[{k}] ^ {b}.signature[{k}])" for k in range(BANDS * ROWS // 64))
-    return f"100 * least({a}.n, {b}.n) >= {PERCENT} * greatest({a}.n, {b}.n) and {bits} <= {BITS}"
+    """Whether the sizes, signatures and bitmaps of two sets allow them to be near.
+
+    Sets of n and m shingles with a share s in common differ in (1 - s) / (1 + s) * (n + m) of them.
+    """
+    sizes = f"100 * least({a}.n, {b}.n) >= {PERCENT} * greatest({a}.n, {b}.n)"
+    differ = f"{100 + PERCENT} * {_differing('odd', PLACES, a, b)} <= {100 - PERCENT} * ({a}.n + {b}.n)"
+    return f"{sizes} and {_differing('signature', BANDS * ROWS, a, b)} <= {BITS} and {differ}"
 
 
 def _near(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
@@ -101,20 +115,21 @@ def _near(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int) -> Data
 def near_links(sets: DataFrame, docs: DataFrame, size: int = SIZE) -> DataFrame:
     """Links that connect all near sets: ``a``, ``b``.
 
-    Every set is first compared with one other that shares a band with it. What is still apart
-    after that is compared with all others of its bands.
+    In each band every set is held against the first one, and the closest of these firsts is compared. What is
+    still apart after that is held against all others of its bands.
     """
     keys = sets.select("node", F.explode("bands").alias("key"))
     several = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("key", "first")
     shared = reliable_checkpoint(keys.join(several, "key"))
-    about = sets.select("node", "n", "signature")
-    first = shared.groupBy("node").agg(F.min("first").alias("first")).where("first != node")
-    alike = first.alias("p").join(about.alias("x"), F.expr("p.first = x.node")).join(about.alias("y"), F.expr("p.node = y.node")).where(_alike("x", "y"))
-    links = _near(reliable_checkpoint(alike.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))), docs, sets, size)
+    about = sets.select("node", "n", "signature", "odd")
+    firsts = shared.where("first != node").select("first", "node").distinct()
+    alike = firsts.alias("p").join(about.alias("x"), F.expr("p.first = x.node")).join(about.alias("y"), F.expr(f"p.node = y.node and {_alike('x', 'y')}"))
+    closest = F.expr(f"min_by(x.node, struct({_differing('odd', PLACES, 'x', 'y')}, x.node))").alias("a")
+    links = _near(reliable_checkpoint(alike.groupBy(F.col("y.node").alias("b")).agg(closest).select("a", "b")), docs, sets, size)
     groups = connected_components(links).select("node", "component")
     rows = shared.select("key", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     apart = rows.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most").select("key")
-    rows = reliable_checkpoint(rows.join(apart, "key").join(about, "node").select("key", "node", "group", "n", "signature"))
+    rows = reliable_checkpoint(rows.join(apart, "key").join(about, "node").select("key", "node", "group", "n", "signature", "odd"))
     rest = rows.alias("x").join(rows.alias("y"), F.expr(f"x.key = y.key and x.group < y.group and {_alike('x', 'y')}"))
     rest = reliable_checkpoint(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     return links.union(_near(rest, docs, sets, size))
@@ -129,8 +144,8 @@ def near_duplicates(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """
     found = docs.select("doc_id", F.xxhash64("text").alias("text"), sketches(F.col("text"), size).alias("s")).select("doc_id", "text", "s.*")
     found = reliable_checkpoint(found)
-    one = found.where("n > 0").groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text", "n", "signature", "bands")).alias("r"))
-    one = one.select("high", "low", "doc_id", F.struct("r.doc_id", "r.text").alias("at"), "r.n", "r.signature", "r.bands")
+    one = found.where("n > 0").groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text", "n", "signature", "odd", "bands")).alias("r"))
+    one = one.select("high", "low", "doc_id", F.struct("r.doc_id", "r.text").alias("at"), "r.n", "r.signature", "r.odd", "r.bands")
     sets = reliable_checkpoint(one.withColumn("node", F.monotonically_increasing_id()))
     grouped = sets.select("high", "low", "node", "doc_id").join(connected_components(near_links(sets, docs, size)), "node", "left")
     grouped = reliable_checkpoint(grouped.select("high", "low", "doc_id", F.coalesce("component", "node").alias("group")))
