@@ -207,7 +207,7 @@ def _calibrated(views: dict[str, View], sample: dict[str, list[np.ndarray]], lab
 
 
 def _features(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Features by view of LABELLED documents with labels and of all without, stored. Every fifth labelled document is ``held`` back."""
+    """Features by view of all documents, stored, with the labels of LABELLED of them. Every fifth of these is ``held`` back; all others count as unlabelled."""
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(*[F.max(t).cast("double").alias(t) for t in TARGETS])
     order = F.xxhash64(F.lit(11), "doc_id")
     chosen = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(order).limit(LABELLED)
@@ -217,17 +217,17 @@ def _features(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def of(texts: pd.Series, langs: pd.Series, sources: pd.Series, sizes: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"text": texts.map(text_features), "page": [page_features(*x) for x in zip(langs, sources, sizes)]})
 
-    found = of(F.coalesce("text", F.lit("")), "lang", "source", F.col("n_chars").cast("double")).alias("f")
-    taught = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", *TARGETS, "held", found)
-    none = [F.lit(None).cast("double").alias(t) for t in TARGETS]
-    others = docs.join(known.select("doc_id"), "doc_id", "left_anti").select("doc_id", *none, F.lit(False).alias("held"), found)
+    given = chosen.select(F.col("doc_id").alias("_id"), F.struct(*TARGETS, "held").alias("_given"))
+    rows = packed(docs).join(F.broadcast(given), F.col("doc.doc_id") == F.col("_id"), "left")
+    found = of(F.coalesce("doc.text", F.lit("")), "doc.lang", "doc.source", F.col("doc.n_chars").cast("double")).alias("f")
+    held = F.coalesce("_given.held", F.lit(False)).alias("held")
     path = scratch_path(docs.sparkSession, "features")
-    taught.union(others).select("doc_id", *TARGETS, "held", "f.*").write.parquet(path)
+    rows.select("doc.doc_id", *[f"_given.{t}" for t in TARGETS], held, found).select("doc_id", *TARGETS, "held", "f.*").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def train(docs: DataFrame, labels: DataFrame) -> dict[str, Model]:
-    """A model for each of TARGETS from LABELLED documents at most and all documents without labels."""
+    """A model for each of TARGETS from the labels of LABELLED documents at most and the texts and pages of all."""
     rows = _features(docs, labels)
     sample = rows.where(" or ".join(f"{t} is not null" for t in TARGETS)).toArrow().to_pandas().drop_duplicates("doc_id").sort_values("doc_id")
     held = sample["held"].to_numpy(bool)
@@ -262,7 +262,8 @@ def scores(models: dict[str, Model], text: Column, lang: Column, source: Column,
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` packed as ``doc``, with the probabilities ``quality`` and ``toxic``, and ``kept``: good and not toxic.
 
-    ``docs`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, any of them null. ``labels`` has ``doc_id``,
+    ``docs`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, any of them null,
+    and further columns of any name; repeated rows are scored each. ``labels`` has ``doc_id``,
     ``quality`` and ``toxic``, 0 or 1. Without labels of both kinds a probability is the same for all documents.
     """
     models = train(docs, labels)

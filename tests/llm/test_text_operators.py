@@ -237,6 +237,9 @@ def test_classifier_on_held_out_documents(spark):
     got = {x.doc.doc_id: x.kept for x in quality_classifier.scored(docs, known).collect()}
     assert np.mean([got[i] == bool(q and not t) for i, q, t in labels[1::2]]) > 0.95
     assert quality_classifier.scored(docs.limit(5), known.limit(0)).count() == 5
+    clashing = docs.withColumns({"quality": F.lit("x"), "toxic": F.lit(7), "held": F.lit(None)})
+    again = quality_classifier.scored(clashing, known)
+    assert {x.doc.doc_id: x.kept for x in again.collect()} == got and again.select("doc.*").columns == clashing.columns
 
 
 def test_classifier_learns_from_every_document_without_a_label(spark):
