@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nunatak.plans import balance, dem, ensembles, flux_report, forcing, forcing_jobs, forcing_remap, glaciers, grids, regional, run_options, velocity
-from nunatak.streaming import daily_stream
+from nunatak.plans import balance, dem, ensembles, flux_report, forcing, forcing_jobs, forcing_remap, glaciers, grids, regional, regional_remap, run_options, velocity
+from nunatak.streaming import daily_stream, month_close
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -97,6 +97,12 @@ JOBS: dict[str, Job] = {
         "climate_forcing_build": regional.climate_forcing_build,
         "run_option_set": run_options.run_option_set,
         "unknown_run_choices": run_options.unknown_run_choices,
+        "glacier_cell_fractions": dem.glacier_cell_fractions,
+        "regional_remap_conservative": regional_remap.regional_remap_conservative,
+        "regional_remap_conservative2": regional_remap.regional_remap_conservative2,
+        "regional_smooth_fill": regional.regional_smooth_fill,
+        "forcing_month_close": month_close.forcing_month_close,
+        "forcing_tile_store": forcing_jobs.forcing_tile_store,
 }
 
 

@@ -106,17 +106,62 @@ def filled_outward(field: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     A sweep gives each gap beside filled cells the mean of those edge neighbours; observed
     cells have sweep 0. A field without any value stays as it is, with sweep -1.
     """
-    field, sweep = field.copy(), np.where(np.isnan(field), -1, 0)
-    around = lambda a: a[:-2, 1:-1] + a[2:, 1:-1] + a[1:-1, :-2] + a[1:-1, 2:]
-    step = 0
-    while (sweep < 0).any() and (sweep >= 0).any():
+    width = field.shape[1] + 2
+    value = np.pad(field, 1, constant_values=np.nan).ravel()
+    sweep = np.pad(np.where(np.isnan(field), -1, 0), 1, constant_values=-2).ravel()  # the border is never filled
+    beside = np.array([-width, width, -1, 1])
+    new, step = np.flatnonzero(sweep == 0), 0
+    while True:
+        edge = np.unique(new[:, None] + beside)
+        new = edge[sweep[edge] == -1]
+        if not len(new):
+            break
         step += 1
-        known = sweep >= 0
-        count = around(np.pad(known, 1).astype(int))
-        new = ~known & (count > 0)
-        field[new] = around(np.pad(np.where(known, field, 0.0), 1))[new] / count[new]
+        known = sweep[new[:, None] + beside] >= 0
+        value[new] = np.where(known, value[new[:, None] + beside], 0.0).sum(axis=1) / known.sum(axis=1)
         sweep[new] = step
-    return field, sweep
+    inner = lambda a: a.reshape(-1, width)[1:-1, 1:-1].copy()
+    return inner(value), inner(sweep)
+
+
+def filled_smoothly(field: np.ndarray, precision: float = 1e-6) -> np.ndarray:
+    """``field`` with every gap (NaN) filled so that each filled value is the mean of its edge neighbours.
+
+    There is one such surface; filled values lie within ``precision`` of it, relative to the smallest given value. The
+    equations are solved by conjugate gradients. What is left of them bounds the error: it is at most the largest
+    rest times the longest time that a random walk from a gap takes to meet a given value, which the same equations
+    give. A field without any value stays as it is.
+    """
+    known = ~np.isnan(field)
+    if known.all() or not known.any():
+        return field.copy()
+    around = lambda a: (b := np.pad(a, 1))[:-2, 1:-1] + b[2:, 1:-1] + b[1:-1, :-2] + b[1:-1, 2:]
+    free, degree = ~known, around(np.ones_like(field))
+    applied = lambda u: np.where(free, degree * u - around(u), 0.0)
+
+    def solved(right: np.ndarray, most: float) -> np.ndarray:
+        """Zero on given cells; each equation holds up to ``most``."""
+        u = np.zeros_like(field)
+        while np.abs(rest := (right - applied(u)) / degree).max() > most:  # starts anew when rounding has added up
+            rest = rest * degree
+            way, size = rest, np.vdot(rest, rest)
+            for _ in range(field.size):
+                ahead = applied(way)
+                step = size / np.vdot(way, ahead)
+                u = u + step * way
+                rest = rest - step * ahead
+                if np.abs(rest).max() <= most:
+                    break
+                size, before = np.vdot(rest, rest), size
+                way = rest + size / before * way
+        return u
+
+    longest = 2 * solved(np.where(free, degree, 0.0), 0.5).max()
+    middle = field[known].mean()
+    given = np.where(known, field - middle, 0.0)
+    scale = max(np.abs(field[known]).min() * precision, np.abs(given).max() * 1e-9)
+    filled = solved(np.where(free, around(given), 0.0), scale / longest) + middle
+    return np.where(known, field, np.clip(filled, field[known].min(), field[known].max()))
 
 
 def fill_gaps_tiled(

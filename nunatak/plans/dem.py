@@ -18,8 +18,9 @@ from pyspark.sql.types import StringType
 from nunatak.functions.missing import clean_label, valid
 from nunatak.functions.projection import ICECAP_LCC
 from nunatak.model import DEM_BANDS, DEM_NODATA_AT, FINE_100, MAX_THICKNESS, RESOLUTIONS, SURVEY_YEARS
+from nunatak.operators.coverage import outline_fractions
 from nunatak.operators.grid import centre_x, centre_y, multi_resolution
-from nunatak.operators.polygon import outline_cells, project_vertices, ring_vertex_counts
+from nunatak.operators.polygon import outline_cells, project_vertices, ring_edges, ring_vertex_counts, vertex_positions
 from nunatak.sources.sinks import upsert_variables
 from nunatak.sources.tables import read_table
 
@@ -106,6 +107,17 @@ def glacier_cells(spark: SparkSession, root: str) -> DataFrame:
     return glacier_cells_from(_outlines(spark, root), _cells(dem))
 
 
+def glacier_cell_fractions(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each 100 m cell every glacier outline covers, cells at the margin included.
+
+    The areas of an outline on the grid add up to its own area.
+    """
+    edges = ring_edges(project_vertices(vertex_positions(_outlines(spark, root)), ICECAP_LCC))
+    g = FINE_100
+    found = outline_fractions(edges, g.x_edge, g.dx, g.y_edge, g.dy, g.nx, g.ny)
+    return found.select("poly_id", "iy", "ix", (F.col("area") * abs(g.dx * g.dy)).alias("area_m2"), F.col("area").alias("fraction"))
+
+
 def outline_clip_fill(spark: SparkSession, root: str) -> DataFrame:
     """2010 surface kept inside glacier outlines, 0 elsewhere."""
     dem = read_table(spark, root, "dem_cells")

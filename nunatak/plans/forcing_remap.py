@@ -17,6 +17,7 @@ from nunatak.operators.fill import filled_outward
 from nunatak.operators.grid import grid_cells
 from nunatak.operators.remap import apply_weights, bilinear_weights, conservative_weights, remap_conservative2
 from nunatak.plans.forcing import VALUES, clean_daily_cells, monthly_stats
+from nunatak.session import spread_groups
 from nunatak.sources.tables import read_table
 
 KEYS = ["run_id", "month"]
@@ -79,8 +80,9 @@ def _filled_month(rows: pd.DataFrame) -> pd.DataFrame:
 def forcing_remap_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     """Monthly forcing on every cell of the 1 km grid: conservative remap, then gaps filled from their neighbours.
 
-    A group is one run and month of the grid, 50,000 cells at most.
+    A group is one run and month of the grid, 50,000 cells at most. The rows before filling are few, so groups are
+    dealt to a given number of partitions; else adaptive execution would put them all into one.
     """
     schema = "run_id long, month date, iy int, ix int, " + ", ".join(f"{v} double" for v in VALUES) + ", sweep int"
     source = forcing_remap_conservative(spark, root).select(*KEYS, "iy", "ix", *VALUES)
-    return source.groupBy(*KEYS).applyInPandas(_filled_month, schema)
+    return spread_groups(source, KEYS).groupBy(*KEYS).applyInPandas(_filled_month, schema)

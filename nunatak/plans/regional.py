@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nunatak.model import FINE_100, ICE_DENSITY, WRF_2500
-from nunatak.operators.fill import filled_outward
+from nunatak.operators.fill import filled_outward, filled_smoothly
 from nunatak.operators.grid import grid_cells
 from nunatak.operators.remap import apply_weights, bilinear_weights, maybe_broadcast
 from nunatak.plans.balance import balance_forcing_build, model_targets
 from nunatak.plans.forcing import temperature_forcing_yearly
 from nunatak.plans.grids import region_grids, rotated_remap_weights, rotated_source_index
+from nunatak.session import spread_groups
+from nunatak.sources.descriptors import GridSpec
 from nunatak.sources.tables import read_table
 
 MONTH = ["run_id", "year", "month"]
@@ -24,53 +26,91 @@ NO_BALANCE = -200000.0
 CONTROL_RUN = 1
 
 
-def regional_forcing_build(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly forcing on every cell of the 1 km grid from the regional model's rotated grid.
+def regional_records(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered months of the regional model without missing values; balance counts on glacier cells only."""
+    value = lambda c: F.when(~F.isnan(c) & (F.col(c) != MISSING), F.col(c))
+    return read_table(spark, root, "regional_fields").select(
+        *MONTH, "iy", "ix", "mask", F.when(F.col("mask") != 0, value("smb")).alias("smb"), value("tas").alias("tas"), (value("pr") / ICE_DENSITY).alias("pr")
+    )
 
-    Balance counts on glacier cells only and is -200000 where none of a cell's corners has it.
-    Gaps in temperature and precipitation are filled from their surroundings. A group is one
-    run and month of the model grid, whatever the number of months.
+
+def _remapped(spark: SparkSession, root: str) -> tuple[GridSpec, DataFrame]:
+    """The model grid, and per month and cell what the regional model's surrounding cells give.
+
+    Months of which no record is near the model grid have one row without a cell.
     """
     grids = region_grids(spark, root)
     source, target = grids["rot_005"], grids["fine_1000"]
-    value = lambda c: F.when(~F.isnan(c) & (F.col(c) != MISSING), F.col(c))
-    records = read_table(spark, root, "regional_fields").select(
-        *MONTH, F.col("iy").alias("src_iy"), F.col("ix").alias("src_ix"), "mask",
-        F.when(F.col("mask") != 0, value("smb")).alias("smb"), value("tas").alias("tas"), (value("pr") / ICE_DENSITY).alias("pr"),
-    )
+    records = regional_records(spark, root).withColumnsRenamed({"iy": "src_iy", "ix": "src_ix"})
     at = rotated_source_index(source, target, grid_cells(spark, target.nx, target.ny))
     nearest = at.select(
         F.col("iy").alias("dst_iy"), F.col("ix").alias("dst_ix"), F.round("fy").cast("int").alias("src_iy"), F.round("fx").cast("int").alias("src_ix"),
         F.lit(None).cast("double").alias("w"),
     )
     links = rotated_remap_weights(spark, root).unionByName(nearest)
-    # a left join keeps months of which no record is near the model grid
     linked = records.join(maybe_broadcast(links, target.nx * target.ny * 5), ["src_iy", "src_ix"], "left")
     mean = lambda c: (F.sum(F.col("w") * F.col(c)) / F.sum(F.when(F.col(c).isNotNull(), F.col("w")))).alias(c)
     cells = linked.groupBy(*MONTH, "dst_iy", "dst_ix").agg(
         mean("smb"), mean("tas"), mean("pr"), F.max(F.when(F.col("w").isNull(), F.col("mask"))).alias("mask")
     )
+    return target, cells
+
+
+def _field(rows: pd.DataFrame, name: str, shape: tuple[int, int]) -> np.ndarray:
+    """Column ``name`` of one month as a grid, NaN where there is no value."""
+    near = rows[rows.dst_iy.notna()]
+    out = np.full(shape, np.nan)
+    out[near.dst_iy.astype(int), near.dst_ix.astype(int)] = near[name]
+    return out
+
+
+def _nullable(field: np.ndarray) -> pd.array:
+    return pd.array(field.ravel(), dtype="Float64")
+
+
+def regional_smooth_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Remapped temperature and precipitation on every cell, with gaps filled by the smoothest surface.
+
+    Every filled value is the mean of its edge neighbours, within a relative 1e-6. A group is one run and month.
+    """
+    target, cells = _remapped(spark, root)
+    shape = (target.ny, target.nx)
 
     def whole_month(rows: pd.DataFrame) -> pd.DataFrame:
-        near = rows[rows.dst_iy.notna()]
-        place = near.dst_iy.astype(int), near.dst_ix.astype(int)
+        iy, ix = np.indices(shape)
+        out = {k: rows[k].iloc[0] for k in MONTH} | {"iy": iy.ravel(), "ix": ix.ravel()}
+        given = {c: _field(rows, c, shape) for c in ("tas", "pr")}
+        filled = {c: _nullable(filled_smoothly(f)) for c, f in given.items()}
+        gaps = {f"{c}_gap": np.isnan(f).ravel() for c, f in given.items()}
+        return pd.DataFrame(out | filled | gaps)
+
+    schema = "run_id long, year int, month int, iy int, ix int, ice_surface_temp double, precipitation double, temp_filled boolean, precip_filled boolean"
+    named = ["ice_surface_temp", "precipitation", "temp_filled", "precip_filled"]
+    return spread_groups(cells, MONTH).groupBy(*MONTH).applyInPandas(lambda rows: whole_month(rows).set_axis([*MONTH, "iy", "ix", *named], axis=1), schema)
+
+
+def regional_forcing_build(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly forcing on every cell of the 1 km grid from the regional model's rotated grid.
 
-        def field(name: str) -> np.ndarray:
-            out = np.full((target.ny, target.nx), np.nan)
-            out[place] = near[name]
-            return out
+    Balance counts on glacier cells only and is -200000 where none of a cell's corners has it.
+    Gaps in temperature and precipitation are filled from their surroundings. A group is one
+    run and month of the model grid, whatever the number of months.
+    """
+    target, cells = _remapped(spark, root)
+    shape = (target.ny, target.nx)
 
-        iy, ix = np.indices((target.ny, target.nx))
-        smb = field("smb")
+    def whole_month(rows: pd.DataFrame) -> pd.DataFrame:
+        iy, ix = np.indices(shape)
+        smb = _field(rows, "smb", shape)
         out = pd.DataFrame({"iy": iy.ravel(), "ix": ix.ravel(), "climatic_mass_balance": np.where(np.isnan(smb), NO_BALANCE, smb).ravel()})
         for name, column in (("tas", "ice_surface_temp"), ("pr", "precipitation")):
-            out[column] = pd.array(filled_outward(field(name))[0].ravel(), dtype="Float64")
-        out["mask"] = pd.array(field("mask").ravel(), dtype="Float64").astype("Int32")
+            out[column] = _nullable(filled_outward(_field(rows, name, shape))[0])
+        out["mask"] = _nullable(_field(rows, "mask", shape)).astype("Int32")
         for k, name in enumerate(MONTH):
             out.insert(k, name, rows[name].iloc[0])
         return out
 
-    return cells.groupBy(*MONTH).applyInPandas(
+    return spread_groups(cells, MONTH).groupBy(*MONTH).applyInPandas(
         whole_month,
         "run_id long, year int, month int, iy int, ix int, climatic_mass_balance double, ice_surface_temp double, precipitation double, mask int",
     )

@@ -63,6 +63,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread_groups(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with its groups of ``keys`` dealt to as many partitions as shuffles have, however few rows it holds.
+
+    For groups whose work is large against their rows.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
