@@ -3,21 +3,26 @@
 All strings of a text that share the same smallest 48 bytes, by hash, form a block; equal
 strings lie in blocks with the same 48 bytes at the same distance. Blocks that are equal as a
 whole repeat as a whole. Where blocks share the 48 bytes but differ, which is so at the
-ends of a repeat, their strings are compared one by one.
+ends of a repeat, the blocks' bytes are brought together and their strings compared one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nunatak.llm.spans import Parts, by_document, parts, repeats, without
-from nunatak.llm.text import read
+from nunatak.llm.spans import PARTS, Parts, batch_repeats, by_document, parts, repeats, without
+from nunatak.llm.text import bound, read
 from nunatak.session import reliable_checkpoint
 
 LENGTH, ANCHOR = 100, 48
+#: Blocks whose strings are compared at once.
+BLOCKS = 1 << 15
 #: Places looked at together; the lower bits of a hash make room for one.
 SLICE, PLACE = 1 << 18, np.uint64((1 << 19) - 1)
 
@@ -81,16 +86,54 @@ def blocks(data: bytes) -> Parts:
     return tuple(np.concatenate(c) for c in zip(*found)) if found else tuple(np.zeros(0, np.uint64) for _ in range(4))
 
 
-def strings(data: bytes, spans: pa.Scalar) -> Parts:
-    """Every string of LENGTH bytes within ``spans``."""
+def _strings(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """Document, two hashes, start and end of every string of LENGTH bytes in blocks of bytes."""
+    doc, start, size = (rows.column(k).to_numpy() for k in ("doc_id", "start", "size"))
     found = []
-    for s in spans.as_py():
-        for at in range(s["start"], s["end"] - LENGTH + 1, SLICE):
-            part = data[at : min(s["end"], at + SLICE + LENGTH - 1)]
-            eights, first = _eights(part), np.arange(max(0, len(part) - LENGTH + 1))
-            second = _mixed(eights[first] * _A + eights[first + 40] * _B + eights[first + LENGTH - 8], _C) + _hashes(_mixed(eights, _B), first, LENGTH)
-            found.append((_hashes(eights, first, LENGTH), second, first + at, first + at + LENGTH))
-    return tuple(np.concatenate(c) for c in zip(*found)) if found else tuple(np.zeros(0, np.uint64) for _ in range(4))
+    for at in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(np.cumsum(size) // (SLICE // 2))) + 1):
+        data = b"".join(rows.column("data").slice(at[0], len(at)).to_pylist())
+        n = size[at] - LENGTH + 1
+        inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        first = inside + np.repeat(np.cumsum(size[at]) - size[at], n)
+        eights = _eights(data)
+        second = _mixed(eights[first] * _A + eights[first + 40] * _B + eights[first + LENGTH - 8], _C) + _hashes(_mixed(eights, _B), first, LENGTH)
+        begin = inside + np.repeat(start[at], n)
+        found.append((np.repeat(doc[at], n), _hashes(eights, first, LENGTH).view(np.int64), second.view(np.int64), begin, begin + LENGTH))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings of sorted blocks that repeat others with the same key.
+
+    Where a key has more blocks than are held at once, strings that are the first of their part are returned
+    too, to be compared between parts.
+    """
+    held: list[pa.RecordBatch] = []
+    split = None  # the key whose blocks don't fit
+
+    def known(rows: pa.Table, all_of_them: bool) -> Iterator[pa.RecordBatch]:
+        if len(rows):
+            found = batch_repeats(*_strings(rows))
+            yield found if all_of_them else found.filter(found.column("known"))
+
+    def done(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        common = pa.array(rows.column("key").to_numpy() == split) if split is not None else pa.array(np.zeros(len(rows), bool))
+        yield from known(rows.filter(common), True)
+        yield from known(rows.filter(pc.invert(common)), False)
+
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) < BLOCKS:
+            continue
+        rows = pa.Table.from_batches(held)
+        key = rows.column("key").to_numpy()
+        last = int(np.searchsorted(key, key[-1]))
+        if not last:
+            split, last = key[-1], len(key)
+        yield from done(rows.slice(0, last))
+        held = rows.slice(last).to_batches()
+    if held:
+        yield from done(pa.Table.from_batches(held))
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -101,9 +144,14 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     found = reliable_checkpoint(repeats(parts(docs, blocks), others=True))
-    open_ends = by_document(found.where("not repeated"))
-    asked = docs.join(open_ends, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "spans")
-    return found.where("repeated").union(repeats(parts(asked, strings))).select("doc_id", "start", "end")
+    open_ends = by_document(found.where("not repeated"), "key")
+    # joined as in without(), so that texts are dealt out once for both
+    asked = docs.join(open_ends, F.col("doc_id").eqNullSafe(F.col("_id")))
+    size = lambda s: s["end"] - s["start"]
+    cut = lambda data: F.transform("spans", lambda s: F.struct(s["key"].alias("key"), s["start"].alias("start"), size(s).alias("size"), F.substring(data, (s["start"] + 1).cast("int"), size(s).cast("int")).alias("data")))
+    ends = asked.select("doc_id", F.inline(bound(F.col("text").cast("binary"), cut)))
+    compared = ends.repartition("key").sortWithinPartitions("key").mapInArrow(_compared, PARTS)
+    return found.where("repeated").select("doc_id", "start", "end").union(repeats(compared).select("doc_id", "start", "end"))
 
 
 def document_strings(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ BATCH_BYTES = 4 << 20
 Parts = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _batch(doc: np.ndarray, key: np.ndarray, other: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+def batch_repeats(doc: np.ndarray, key: np.ndarray, other: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
     """The parts, with those that repeat an earlier one of the same batch marked as known and joined where they touch.
 
     However common a part is, one row for each batch is left to be compared with others.
@@ -52,7 +52,7 @@ def parts(docs: DataFrame, split: Callable[..., Parts]) -> DataFrame:
         size = 0
 
         def flush() -> pa.RecordBatch:
-            return _batch(*[np.concatenate(c) for c in zip(*held)])
+            return batch_repeats(*[np.concatenate(c) for c in zip(*held)])
 
         for batch in batches:
             doc_id, text, *more = batch.columns
@@ -74,6 +74,7 @@ def repeats(found: DataFrame, others: bool = False) -> DataFrame:
     """Parts that repeat an earlier one: ``doc_id``, ``start``, ``end`` and ``repeated``, which is true.
 
     With ``others``, also first occurrences whose ``key`` has more than one ``other``; for these ``repeated`` is false.
+    They come with ``key``.
     """
     found = found.repartition("key")
     at = F.struct("doc_id", "start")
@@ -85,12 +86,12 @@ def repeats(found: DataFrame, others: bool = False) -> DataFrame:
         rows = rows.withColumn("several", F.min("other").over(key) != F.max("other").over(key)).where("repeated or several")
     else:
         rows = rows.where("repeated")
-    return rows.select("doc_id", "start", "end", "repeated")
+    return rows.select(*["key"][: int(others)], "doc_id", "start", "end", "repeated")
 
 
-def by_document(spans: DataFrame) -> DataFrame:
-    """``_id`` and ``spans``, an array of start and end, for each document that has any."""
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")).select(F.col("doc_id").alias("_id"), "spans")
+def by_document(spans: DataFrame, *more: str) -> DataFrame:
+    """``_id`` and ``spans``, an array of start, end and the columns ``more``, for each document that has any."""
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", *more)).alias("spans")).select(F.col("doc_id").alias("_id"), "spans")
 
 
 def _removed(spans: list | np.ndarray | None, size: int, least: int) -> list[tuple[int, int]]:
