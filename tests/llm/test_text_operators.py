@@ -156,8 +156,10 @@ def test_lines_with_a_fifth_of_their_words_changed_are_near(spark):
             changed = {(j + 1) * n // (k + 1) for j in range(k)}
             rows.append((1000 * k + n, " ".join(f"new{k}x{n}x{i}" if i in changed else w for i, w in enumerate(words))))
         rows.append((n, " ".join(words)))
-    got = {r.doc_id for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1000 * (n // 5) + n for n in [*range(5, 41), 60, 101]}
+    lines = spark.createDataFrame(rows, "doc_id long, text string")
+    near = {1000 * (n // 5) + n for n in [*range(5, 41), 60, 101]}
+    assert {r.doc_id for r in line_dedup.repeated_lines(lines, runs=None).collect()} == near
+    assert {r.doc_id for r in line_dedup.repeated_lines(lines).collect()} <= near
 
 
 def test_long_lines_without_blanks_repeat(spark):
