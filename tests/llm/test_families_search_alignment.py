@@ -165,3 +165,25 @@ def test_alignment(docs, odd):
     assert token_alignment.alignment(odd, *files).count() == 6 and token_alignment.alignment(docs.limit(0), *files).count() == 0
     pairs = token_alignment.token_pairs(token_alignment.aligned_texts(docs, *files), 32000).collect()
     assert {r.b for r in pairs} == {r.b for r in pairs if r.best}
+
+
+def test_blocks_of_a_common_key_are_compared_in_parts(monkeypatch):
+    import pyarrow as pa
+
+    from nunatak.llm import repeated_strings
+
+    monkeypatch.setattr(repeated_strings, "BLOCKS", 4)
+    keys = [1] * 3 + [2] * 11 + [3] * 6  # equal strings always have one key
+    rows = [(key, k, 0, 150, f"{prose(14, 10 * key + k % 3)}{k % 2}{prose(30, 90 + key)}".encode()[:150]) for k, key in enumerate(keys)]
+    batches = pa.Table.from_pylist([dict(zip(("key", "doc_id", "start", "size", "data"), r)) for r in rows]).to_batches(max_chunksize=3)
+    gone, first = defaultdict(set), {}
+    for r in sorted((r for b in repeated_strings._compared(batches) for r in b.to_pylist()), key=lambda r: (r["doc_id"], r["start"])):
+        if r["known"] or first.setdefault((r["key"], r["other"]), r) is not r:
+            gone[r["doc_id"]].update(range(r["start"], r["end"]))
+    want, seen = defaultdict(set), set()
+    for key, doc, _, _, data in rows:
+        for k in range(51):
+            if (key, data[k : k + 100]) in seen:
+                want[doc].update(range(k, k + 100))
+            seen.add((key, data[k : k + 100]))
+    assert gone == want and len(want) > 8
