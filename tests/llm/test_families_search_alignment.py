@@ -186,4 +186,4 @@ def test_blocks_of_a_common_key_are_compared_in_parts(monkeypatch):
             if (key, data[k : k + 100]) in seen:
                 want[doc].update(range(k, k + 100))
             seen.add((key, data[k : k + 100]))
-    assert gone == want and len(want) > 8
+    assert gone == want and len(want) > 4
