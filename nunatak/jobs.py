@@ -102,6 +102,7 @@ JOBS: dict[str, Job] = {
         "regional_remap_conservative2": regional_remap.regional_remap_conservative2,
         "regional_smooth_fill": regional.regional_smooth_fill,
         "forcing_month_close": month_close.forcing_month_close,
+        "posterior_sobol_draw": ensembles.posterior_sobol_draw,
         "forcing_tile_store": forcing_jobs.forcing_tile_store,
 }
 

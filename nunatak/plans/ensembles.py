@@ -9,11 +9,14 @@ run, so no group grows beyond the options of one run.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nunatak.operators.ensemble import add_defaults, bootstrap_rows, duplicate_names, inverse_cdf_uniform, latin_hypercube, to_wide
 from nunatak.operators.options import key_order, merge_layers, render_options, trim_keys, unknown_keys
+from nunatak.operators.sobol import normal_quantile, sobol
 from nunatak.plans.presets import DEFAULT_CHOICES, preset_rows
 from nunatak.functions.naming import run_id_text
 from nunatak.sources.tables import read_table
@@ -172,6 +175,33 @@ def latin_hypercube_draw(spark: SparkSession, root: str, set_name: str = DEFAULT
     return draw_ensemble(spark, read_table(spark, root, "param_specs"), set_name, n, seed)
 
 
+def posterior_sobol_draw(spark: SparkSession, root: str, n: int = 10, set_name: str = "flow-calib") -> DataFrame:
+    """An ensemble for the next calibration: ``n`` Sobol points through distributions fitted to the posterior samples.
+
+    Parameters with samples follow a normal distribution with their mean and deviation, cut off at the least and greatest
+    sample; the others are spread evenly over their range in the distribution set. Write it with write_csv_indexed().
+    """
+    samples = read_table(spark, root, "posterior_samples")
+    given = {p: F.when(~F.isnan(p), F.col(p)) for p in POSTERIOR_PARAMS}
+    fit = samples.agg(*[f(c).alias(f"{k}_{p}") for p, c in given.items() for k, f in (("mean", F.avg), ("sd", F.stddev_samp), ("min", F.min), ("max", F.max))]).first()
+    uniform, _ = param_set(read_table(spark, root, "param_specs"), set_name)
+    values = []
+    for k, p in enumerate(POSTERIOR_ORDER):
+        u = sobol("id", k)
+        if p in given:
+            mean, sd, least, most = (fit[f"{x}_{p}"] for x in ("mean", "sd", "min", "max"))
+            if sd:
+                a, b = (NormalDist(mean, sd).cdf(x) for x in (least, most))
+                u = F.greatest(F.least(mean + sd * normal_quantile(a + u * (b - a)), F.lit(most)), F.lit(least))
+            else:  # one sample, or all alike
+                u = F.lit(mean)
+        else:
+            loc, scale = uniform[p]
+            u = loc + scale * u
+        values.append(u.cast("double").alias(p))
+    return spark.range(n).select(F.col("id").cast("int").alias("id"), *values)
+
+
 def write_csv_indexed(df: DataFrame, path: str) -> None:
     """Header CSV with the 0-based ``id`` column first, ordered by id.
 

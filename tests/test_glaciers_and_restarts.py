@@ -6,6 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from nunatak.functions.projection import ICECAP_LCC
+from nunatak.model import SRC_500
 from nunatak.operators import fields, timeaxis
 from nunatak.plans import forcing, forcing_jobs, forcing_remap, glaciers, grids
 from nunatak.plans.dem import clean_name
@@ -79,9 +81,35 @@ def test_gaps_fill_by_distance(spark, data_dir):
     assert [tuple(r) for r in n] == [(50_000, 50_000)]
 
 
+def test_one_glacier_worked_out_by_hand(spark, scratch):
+    # made up for this test: a square kilometre of ice that loses a metre a year, with 2007 not measured
+    g = SRC_500
+    west, south = g.x_edge + 10 * g.dx, g.y_edge + 10 * g.dy
+    corners = [(0, west, south), (1, west + 1000, south), (2, west + 1000, south + 1000), (3, west, south + 1000)]
+    lon, lat = ICECAP_LCC.inverse(F.col("x"), F.col("y"))
+    ring = spark.createDataFrame(corners, "seq int, x double, y double")
+    ring.select(F.lit(7).cast("long").alias("poly_id"), F.lit(0).alias("ring_id"), "seq", lon.alias("lon"), lat.alias("lat"), F.lit("Ice").alias("name")).write.parquet(f"{scratch}/glacier_outlines.parquet")
+    years = [y for y in range(1998, 2011) if y != 2007]
+    balance = [(f"{y % 100:02d}", s, iy, ix, b) for y in years for s, b in (("winter", 1.0), (" Summer", -2.0)) for iy in range(9, 13) for ix in range(9, 13)]
+    spark.createDataFrame(balance, "year_code string, season string, iy int, ix int, b float").write.parquet(f"{scratch}/seasonal_balance.parquet")
+    surface = {"topg": 0.0, "usurf_1986": 120.0, "usurf_1997": 100.0, "usurf_2004": 90.0, "usurf_2010": 87.0}
+    heights = [(iy, ix, band, h) for iy in range(48, 62) for ix in range(48, 62) for band, h in surface.items()]
+    spark.createDataFrame(heights, "iy int, ix int, band string, elev float").write.parquet(f"{scratch}/dem_cells.parquet")
+    series = {r.year: r for r in glaciers.glacier_balance_series(spark, scratch).collect()}
+    assert sorted(series) == years
+    for n, y in enumerate(years, 1):
+        r = series[y]
+        assert (r.n_cells, r.winter, r.summer, r.annual) == (4, 910.0, -1820.0, -910.0)
+        assert r.mass_gt == pytest.approx(-0.00091) and r.cumulative_gt == pytest.approx(-0.00091 * n)
+    budget = {r.start_year: tuple(r)[3:] for r in glaciers.glacier_mass_budget(spark, scratch).collect()}
+    assert budget == {1986: (100, -20.0, -18200.0, None, None), 1997: (100, -10.0, -9100.0, -6370.0, -2730.0), 2004: (100, -3.0, -2730.0, None, None)}
+
+
 def test_glacier_jobs_agree_with_each_other(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    for r in glaciers.glacier_balance_series(spark, root).collect():
+    root = os.path.join(data_dir, "sf0.01")
+    series = glaciers.glacier_balance_series(spark, root).collect()
+    assert series
+    for r in series:
         assert r.winter + r.summer == pytest.approx(r.annual) and r.mass_gt == pytest.approx(r.annual * r.n_cells * 250_000 / 1e12)
     for r in glaciers.glacier_mass_budget(spark, root).collect():
         assert r.geodetic == pytest.approx(910 * r.mean_dh) and r.n_cells > 0
