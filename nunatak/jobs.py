@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nunatak.plans import balance, dem, ensembles, flux_report, forcing, forcing_jobs, forcing_remap, glaciers, grids, regional, regional_remap, run_options, velocity
+from nunatak.plans import balance, consistency, dem, ensembles, flux_report, forcing, forcing_jobs, forcing_remap, glaciers, grids, regional, regional_remap, run_options, velocity
 from nunatak.streaming import daily_stream, month_close
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -104,6 +104,11 @@ JOBS: dict[str, Job] = {
         "forcing_month_close": month_close.forcing_month_close,
         "posterior_sobol_draw": ensembles.posterior_sobol_draw,
         "forcing_tile_store": forcing_jobs.forcing_tile_store,
+        "sector_flux_trends": flux_report.sector_flux_trends,
+        "glacier_equilibrium_line": glaciers.glacier_equilibrium_line,
+        "mass_conservation_map": consistency.mass_conservation_map,
+        "regional_balance_check": consistency.regional_balance_check,
+        "ensemble_till_strength": consistency.ensemble_till_strength,
 }
 
 

@@ -19,20 +19,24 @@ from nunatak.session import reliable_checkpoint
 from nunatak.sources.tables import read_table
 
 
-def season_sums(seasonal: DataFrame) -> DataFrame:
-    """``winter``, ``summer`` and ``annual`` balance per year and 500 m cell, in kg m-2.
-
-    Repeated (year, season, cell) rows are averaged over their valid values; a cell
-    needs rows of both seasons, and its sum is null when either season is missing.
-    """
-    df = seasonal.select(
+def season_values(seasonal: DataFrame) -> DataFrame:
+    """``year``, ``season``, cell and ``v``, the balance in kg m-2 or null, of every row."""
+    return seasonal.select(
         two_digit_year("year_code").alias("year"),
         clean_label("season").alias("season"),
         "iy",
         "ix",
         (valid("b", BALANCE_FILL_AT) * F.lit(ICE_DENSITY)).alias("v"),
     )
-    g = df.groupBy("year", "iy", "ix").agg(
+
+
+def season_sums(seasonal: DataFrame) -> DataFrame:
+    """``winter``, ``summer`` and ``annual`` balance per year and 500 m cell, in kg m-2.
+
+    Repeated (year, season, cell) rows are averaged over their valid values; a cell
+    needs rows of both seasons, and its sum is null when either season is missing.
+    """
+    g = season_values(seasonal).groupBy("year", "iy", "ix").agg(
         F.avg(F.when(F.col("season") == "winter", F.col("v"))).alias("winter"),
         F.avg(F.when(F.col("season") == "summer", F.col("v"))).alias("summer"),
         F.count(F.when(F.col("season") == "winter", F.lit(1))).alias("nw"),

@@ -52,13 +52,13 @@ def thickness(usurf, topg):
     return F.when(thk < 0, F.lit(0.0)).otherwise(thk)
 
 
-def survey_thickness_from(wide: DataFrame) -> DataFrame:
-    """Per survey year and bed cell: surface, bed, clipped thickness and the constant mask.
+def survey_thickness_from(wide: DataFrame, years=SURVEY_YEARS) -> DataFrame:
+    """Per survey year of ``years`` and bed cell: surface, bed, clipped thickness and the constant mask.
 
     Both thickness and surface become 0 where the thickness exceeds 4000 m; all
     conditions read the values as they were before the statement.
     """
-    surveys = F.array(*[F.struct(F.lit(y).alias("survey_year"), F.col(f"usurf_{y}").alias("usurf")) for y in SURVEY_YEARS])
+    surveys = F.array(*[F.struct(F.lit(y).alias("survey_year"), F.col(f"usurf_{y}").alias("usurf")) for y in years])
     df = wide.where(F.col("_has_topg")).select("iy", "ix", "topg", F.explode(surveys).alias("s"))
     df = df.select(F.col("s.survey_year").alias("survey_year"), "iy", "ix", "topg", F.col("s.usurf").alias("usurf"))
     thk = thickness(F.col("usurf"), F.col("topg"))
@@ -178,7 +178,7 @@ def glacier_area_by_outline(spark: SparkSession, root: str) -> DataFrame:
     dem = read_table(spark, root, "dem_cells")
     outlines = _outlines(spark, root)
     members = glacier_cells_from(outlines, _cells(dem))
-    st = survey_thickness_from(band_table(dem)).where(F.col("survey_year") == 2010).select("iy", "ix", "usurf", "thk")
+    st = survey_thickness_from(band_table(dem, ["topg", "usurf_2010"]), [2010]).select("iy", "ix", "usurf", "thk")
     j = members.join(st, ["iy", "ix"], "left")
     stats = j.groupBy("poly_id").agg(
         F.count(F.lit(1)).alias("n_cells"),

@@ -105,15 +105,16 @@ def _ordered(names) -> list[str]:
 def clean_ensemble(runs: DataFrame, defaults: dict) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) tables of the ensemble.
 
-    Rows are compared after normalising the id and the climate; exact repeats count
-    once. A rejected climate or a run id that still has differing rows sends the rows
-    to quarantine with a reason; the rest get parameter defaults for their nulls.
+    Rows are compared after normalising the id and the climate and giving null parameters
+    their defaults; exact repeats count once. A rejected climate or a run id that still has
+    differing rows sends the rows to quarantine with a reason.
     """
+    filled = {p: F.coalesce(F.col(p), F.lit(float(defaults[p]))) for p in PARAMS if isinstance(defaults.get(p), float)}
     df = runs.select(
         normalize_run_id("id").alias("run_id"),
         F.lower(F.trim("climate")).alias("climate"),
         "climate_file",
-        *PARAMS,
+        *[filled.get(p, F.col(p)).alias(p) for p in PARAMS],
     ).distinct()
     # distinct variants per run id: an aggregate joined back (partial counts before the
     # shuffle, and a hot id is split by the adaptive skew join) rather than a window
@@ -125,8 +126,6 @@ def clean_ensemble(runs: DataFrame, defaults: dict) -> tuple[DataFrame, DataFram
     df = df.withColumn("reason", reason).drop("_n")
     quarantine = df.where(F.col("reason").isNotNull())
     clean = df.where(F.col("reason").isNull()).drop("reason")
-    fills = {p: F.coalesce(F.col(p), F.lit(float(defaults[p]))) for p in PARAMS if isinstance(defaults.get(p), float)}
-    clean = clean.withColumns(fills)
     return clean.select("run_id", "climate", "climate_file", *PARAMS), quarantine
 
 

@@ -7,7 +7,7 @@ start from the long table of lines 1..19.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nunatak.operators.flux import major_sector, rss, running_total, sigma_band, sum_by_group, unpivot_years
@@ -67,6 +67,32 @@ def flux_sigma_band(spark: SparkSession, root: str) -> DataFrame:
     return sector_group_totals(spark, root).select(*GROUP_KEYS, lo.alias("lower"), hi.alias("upper"))
 
 
+def flux_trends(groups: DataFrame) -> DataFrame:
+    """Line through each sector's yearly values, weighted by 1 / sigma^2, with the standard error of its slope.
+
+    Years count if they have a value and a sigma above 0. With fewer than two of them there is no slope.
+    """
+    sector = Window.partitionBy("sheet", "basin_id", "sector_group")
+    val, sigma = F.nanvl("val", F.lit(None)), F.nanvl("sigma", F.lit(None))
+    years = groups.withColumn("w", F.when(val.isNotNull() & (sigma > 0), 1 / (sigma * sigma)))
+    mean = lambda c: F.sum(F.col("w") * F.col(c)).over(sector) / F.sum("w").over(sector)
+    # distances from the weighted means: sums of squares of the years themselves would lose digits
+    years = years.withColumns({"mean_val": mean("val"), "dx": F.col("year") - mean("year")})
+    spread = F.sum(F.col("w") * F.col("dx") * F.col("dx"))
+    enough = lambda c: F.when(F.count("w") > 1, c)
+    return years.groupBy("sheet", "basin_id", "sector_group").agg(
+        F.count("w").alias("n_years"),
+        enough(F.sum(F.col("w") * F.col("dx") * (F.col("val") - F.col("mean_val"))) / spread).alias("slope"),
+        enough(1 / F.sqrt(spread)).alias("slope_sigma"),
+        F.max("mean_val").alias("weighted_mean"),
+    )
+
+
+def sector_flux_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Trend of every major sector's yearly flux, in Gt per year per year, with its standard error."""
+    return flux_trends(sector_group_totals(spark, root))
+
+
 def wide_by_sheet(groups: DataFrame, anchor: str = "calving", sheets=SHEETS) -> DataFrame:
     """One row per (basin, major sector, year) of the anchor sheet, every sheet side by side.
 

@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nunatak.functions.projection import ICECAP_LCC
-from nunatak.model import ICE_DENSITY, SRC_500, SURVEY_YEARS
+from nunatak.model import FINE_100, ICE_DENSITY, SRC_500, SURVEY_YEARS
 from nunatak.operators.polygon import outline_cells
 from nunatak.plans.balance import season_sums
-from nunatak.plans.dem import band_table, glacier_cells
+from nunatak.plans.dem import band_table, clean_bands, glacier_cells
 from nunatak.sources.tables import read_table
 
 INTERVALS = list(zip(SURVEY_YEARS, SURVEY_YEARS[1:]))
 
 
+def glacier_year_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The 500 m cells of each outline with their seasonal and annual balance, for every year that has an annual one."""
+    g = SRC_500
+    inside = outline_cells(read_table(spark, root, "glacier_outlines"), ICECAP_LCC, g.y0, g.dy, g.x0, g.dx)
+    return inside.join(season_sums(read_table(spark, root, "seasonal_balance")).where(F.col("annual").isNotNull()), ["iy", "ix"])
+
+
 def glacier_balance_series(spark: SparkSession, root: str) -> DataFrame:
     """Yearly winter, summer and annual balance of each glacier, with its total and running total in gigatonnes."""
     g = SRC_500
-    inside = outline_cells(read_table(spark, root, "glacier_outlines"), ICECAP_LCC, g.y0, g.dy, g.x0, g.dx)
-    cells = season_sums(read_table(spark, root, "seasonal_balance")).where(F.col("annual").isNotNull())
-    years = inside.join(cells, ["iy", "ix"]).groupBy("poly_id", "year").agg(
+    years = glacier_year_cells(spark, root).groupBy("poly_id", "year").agg(
         F.count(F.lit(1)).alias("n_cells"),
         *[F.avg(c).alias(c) for c in ("winter", "summer", "annual")],
         (F.sum("annual") * F.lit(g.dx * g.dy / 1e12)).alias("mass_gt"),
@@ -29,6 +34,26 @@ def glacier_balance_series(spark: SparkSession, root: str) -> DataFrame:
     return years.withColumn("cumulative_gt", F.sum("mass_gt").over(so_far))
 
 
+def glacier_equilibrium_line(spark: SparkSession, root: str) -> DataFrame:
+    """Per glacier and year: how the balance rises with elevation, and at which elevation it is 0.
+
+    The gradient is that of the least-squares line through the glacier's cells. Without two different
+    elevations there is none; a flat line has no elevation of balance 0.
+    """
+    surface = clean_bands(read_table(spark, root, "dem_cells")).where((F.col("band") == "usurf_2010") & F.col("value").isNotNull())
+    block = lambda c: F.floor(F.col(c) * FINE_100.dx / SRC_500.dx).cast("int").alias(c)
+    elevation = surface.groupBy(block("iy"), block("ix")).agg(F.avg("value").alias("z"))
+    lines = glacier_year_cells(spark, root).join(elevation, ["iy", "ix"]).groupBy("poly_id", "year").agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.when(F.min("z") < F.max("z"), F.regr_slope("annual", "z")).alias("gradient"),
+        F.avg("z").alias("mean_z"),
+        F.avg("annual").alias("mean_annual"),
+        F.avg((F.col("annual") > 0).cast("double")).alias("accumulation_share"),
+    )
+    ela = F.when(F.col("gradient") != 0, F.col("mean_z") - F.col("mean_annual") / F.col("gradient"))
+    return lines.select("poly_id", "year", "n_cells", "gradient", ela.alias("ela"), "accumulation_share")
+
+
 def glacier_mass_budget(spark: SparkSession, root: str) -> DataFrame:
     """Per glacier and survey interval: mass change from surface heights, summed surface balance, and their difference."""
     surfaces = band_table(read_table(spark, root, "dem_cells"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 TABLES = [
     "daily_fields", "dem_cells", "velocity_cells", "seasonal_balance", "glacier_outlines", "grid_lines",
     "flux_sheets", "ensemble_runs", "posterior_samples", "option_layers", "option_keys", "param_specs",
-    "option_presets", "run_choices",
+    "option_presets", "run_choices", "regional_fields",
 ]
 
 
