@@ -17,6 +17,7 @@ from nunatak.functions.cols import as_col
 # GRS80 ellipsoid: semi-major axis in metres and inverse flattening.
 GRS80_A = 6378137.0
 GRS80_INV_F = 298.257222101
+WGS84_INV_F = 298.257223563
 
 
 @dataclass(frozen=True)
@@ -106,6 +107,16 @@ class LambertConformalConic:
         return normalize_lon(lon), F.degrees(phi)
 
 
+@dataclass(frozen=True)
+class PolarStereographic(LambertConformalConic):
+    """North polar stereographic: the conic whose cone is flat, with its origin at the pole and true scale at ``parallel_1``."""
+
+    @property
+    def constants(self) -> tuple[float, float, float]:
+        p = math.radians(self.parallel_1)
+        return 1.0, self.a * self._m(p) / self._t(p), 0.0
+
+
 def _wrap180(d: float) -> float:
     while d > 180:
         d -= 360
@@ -125,6 +136,9 @@ def normalize_lon(lon) -> Column:
 # 19 W, standard parallels 64.25 and 65.75, false easting and northing 500000 m, GRS80.
 ICECAP_LCC = LambertConformalConic(65.0, -19.0, 64.25, 65.75)
 
+# Polar grids of ice-sheet models: true scale at 70 N, 45 W towards -y, WGS84.
+NORTH_POLAR = PolarStereographic(90.0, -45.0, 70.0, 70.0, 0.0, 0.0, inv_f=WGS84_INV_F)
+
 
 def rotated_to_geographic(rlon, rlat, pole_lon: float, pole_lat: float) -> tuple[Column, Column]:
     """Geographic (lon, lat) in degrees of rotated-pole coordinates (degrees).

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nunatak.plans import balance, consistency, dem, ensembles, flux_report, forcing, forcing_jobs, forcing_remap, glaciers, grids, regional, regional_remap, run_options, velocity
+from nunatak.plans import balance, consistency, dem, ensembles, flux_report, forcing, forcing_jobs, forcing_remap, glaciers, grids, polar, regional, regional_remap, run_options, velocity
 from nunatak.streaming import daily_stream, month_close
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -109,6 +109,7 @@ JOBS: dict[str, Job] = {
         "mass_conservation_map": consistency.mass_conservation_map,
         "regional_balance_check": consistency.regional_balance_check,
         "ensemble_till_strength": consistency.ensemble_till_strength,
+        "polar_baseline_build": polar.polar_baseline_build,
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nunatak.functions.projection import geographic_to_rotated, rotated_to_geographic
+from nunatak.functions.projection import LambertConformalConic, geographic_to_rotated, rotated_to_geographic
 from nunatak.model import RESOLUTIONS
 from nunatak.operators.grid import centre_x, centre_y, grid_cells, grid_size_at
 from nunatak.sources.descriptors import GridSpec, load_grids, parse_grid_descriptors
@@ -71,13 +71,19 @@ def grid_size_at_resolution(spark: SparkSession, root: str, base: str = "src_500
     return spark.createDataFrame(rows, "res int, nx int, ny int, x0 double, y0 double")
 
 
-def rotated_source_index(s: GridSpec, t: GridSpec, cells: DataFrame) -> DataFrame:
-    """(iy, ix, fx, fy): where the centres of ``cells`` on grid ``t`` lie on the rotated-pole grid ``s``, in grid indices."""
-    lon, lat = t.projection().inverse(centre_x(t), centre_y(t))
+def rotated_index(s: GridSpec, projection: LambertConformalConic, cells: DataFrame) -> DataFrame:
+    """``cells`` with ``fx``, ``fy`` in place of ``x``, ``y``: where these points lie on the rotated-pole grid ``s``, in grid indices."""
+    kept = [c for c in cells.columns if c not in ("x", "y")]
+    lon, lat = projection.inverse("x", "y")
     # inline() gives each step its own columns; else every use would repeat the whole expression behind it
-    at = cells.select("iy", "ix", F.inline(F.array(F.struct(lon.alias("lon"), lat.alias("lat")))))
+    at = cells.select(*kept, F.inline(F.array(F.struct(lon.alias("lon"), lat.alias("lat")))))
     rlon, rlat = geographic_to_rotated(F.col("lon"), F.col("lat"), s.pole_lon, s.pole_lat)
-    return at.select("iy", "ix", F.inline(F.array(F.struct(((rlon - s.x0) / s.dx).alias("fx"), ((rlat - s.y0) / s.dy).alias("fy")))))
+    return at.select(*kept, F.inline(F.array(F.struct(((rlon - s.x0) / s.dx).alias("fx"), ((rlat - s.y0) / s.dy).alias("fy")))))
+
+
+def rotated_source_index(s: GridSpec, t: GridSpec, cells: DataFrame) -> DataFrame:
+    """(iy, ix, fx, fy): where the centres of ``cells`` on grid ``t`` lie on the rotated-pole grid ``s``, in grid indices."""
+    return rotated_index(s, t.projection(), cells.select("iy", "ix", centre_x(t).alias("x"), centre_y(t).alias("y")))
 
 
 def rotated_remap_weights(spark: SparkSession, root: str, source: str = "rot_005", target: str = "fine_1000") -> DataFrame:
