@@ -7,12 +7,16 @@ only the model's own cells are shuffled, never the hundreds of target cells that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nunatak.functions.projection import NORTH_POLAR, rotated_to_geographic
 from nunatak.plans.grids import region_grids, rotated_index
 from nunatak.plans.regional import NO_BALANCE, regional_records
+from nunatak.session import spread_groups
 from nunatak.sources.descriptors import GridSpec
 
 RESOLUTIONS = (18000, 9000, 6000, 4500, 3600, 3000, 2400, 1800, 1500, 1200, 900, 600, 450, 300)
@@ -62,19 +66,19 @@ def polar_baseline(means: DataFrame, grid: GridSpec, resolutions=RESOLUTIONS) ->
     Corners without a value leave their weight to the others. Cells of which a corner with a weight lies outside ``grid`` have no row,
     nor have those without a delivered corner.
     """
-    at = rotated_index(grid, NORTH_POLAR, _centres(_squares(means), grid, resolutions))
+    squares = spread_groups(_squares(means), ["run_id", "j", "i"])  # few rows, of which each makes hundreds
+    at = rotated_index(grid, NORTH_POLAR, _centres(squares, grid, resolutions))
     a, b = F.col("fx") - F.col("i"), F.col("fy") - F.col("j")
     at = at.where((F.floor("fx") == F.col("i")) & (F.floor("fy") == F.col("j")))
     inside = lambda dj, di: (F.col("j") + dj).between(0, grid.ny - 1) & (F.col("i") + di).between(0, grid.nx - 1)
-    corners = F.array(*[
-        F.struct(((a if di else 1 - a) * (b if dj else 1 - b)).alias("w"), F.col(f"c{k}").alias("v"), inside(dj, di).alias("inside"))
-        for k, (dj, di) in enumerate(CORNERS)
-    ])
-    used = at.select("run_id", "res", "iy", "ix", F.inline(F.array(F.struct(F.filter(corners, lambda c: c["w"] != 0).alias("c")))))
-    used = used.where(F.forall("c", lambda c: c["inside"]) & F.exists("c", lambda c: c["v"].isNotNull()))
-    total = lambda name, term: F.aggregate(F.filter("c", lambda c: c["v"][name].isNotNull()), F.lit(0.0), lambda s, c: s + term(c))
-    mean = lambda name: F.try_divide(total(name, lambda c: c["w"] * c["v"][name]), total(name, lambda c: c["w"]))
-    return used.select(
+    corners = [((a if di else 1 - a) * (b if dj else 1 - b), F.col(f"c{k}"), inside(dj, di)) for k, (dj, di) in enumerate(CORNERS)]
+    at = at.where(reduce(and_, [(w == 0) | ok for w, _, ok in corners]) & reduce(or_, [(w != 0) & v.isNotNull() for w, v, _ in corners]))
+
+    def mean(name: str) -> Column:
+        weight = sum(F.when(v[name].isNotNull(), w).otherwise(0.0) for w, v, _ in corners)
+        return F.when(weight > 0, sum(F.coalesce(w * v[name], F.lit(0.0)) for w, v, _ in corners) / weight)
+
+    return at.select(
         "run_id", "res", "iy", "ix", F.coalesce(mean("smb"), F.lit(NO_BALANCE)).alias("climatic_mass_balance"),
         mean("tas").alias("ice_surface_temp"), mean("pr").alias("precipitation"),
     )
