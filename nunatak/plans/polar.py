@@ -44,15 +44,18 @@ def _squares(means: DataFrame) -> DataFrame:
 
 def _centres(squares: DataFrame, grid: GridSpec, resolutions) -> DataFrame:
     """The target cells whose centres may lie in each square: ``res``, ``iy``, ``ix`` and the centre ``x``, ``y``."""
-    corners = []
-    for dj, di in CORNERS:
-        lon, lat = rotated_to_geographic(grid.x0 + (F.col("i") + di) * grid.dx, grid.y0 + (F.col("j") + dj) * grid.dy, grid.pole_lon, grid.pole_lat)
-        x, y = NORTH_POLAR.forward(lon, lat)
-        corners.append(F.struct(x.alias("x"), y.alias("y")))
     own = squares.columns
-    at = squares.select(*own, F.inline(F.array(F.struct(F.array(*corners).alias("at")))))
+    geographic, projected = [], []
+    for k, (dj, di) in enumerate(CORNERS):
+        lon, lat = rotated_to_geographic(grid.x0 + (F.col("i") + di) * grid.dx, grid.y0 + (F.col("j") + dj) * grid.dy, grid.pole_lon, grid.pole_lat)
+        geographic += [lon.alias(f"lon{k}"), lat.alias(f"lat{k}")]
+        x, y = NORTH_POLAR.forward(f"lon{k}", f"lat{k}")
+        projected.append(F.struct(x.alias("x"), y.alias("y")))
+    at = squares.select(*own, F.inline(F.array(F.struct(*geographic)))).select(*own, F.inline(F.array(F.struct(F.array(*projected).alias("at")))))
     ends = [f(F.col("at")[c]) + margin for c in ("x", "y") for f, margin in ((F.array_min, -BULGE), (F.array_max, BULGE))]
-    box = at.select(*own, *[e.alias(n) for e, n in zip(ends, ("x_lo", "x_hi", "y_lo", "y_hi"))], F.explode(F.array(*map(F.lit, resolutions))).alias("res"))
+    box = at.select(*own, *[e.alias(n) for e, n in zip(ends, ("x_lo", "x_hi", "y_lo", "y_hi"))])
+    # few rows, of which each makes hundreds
+    box = spread_groups(box, ["run_id", "j", "i"]).select("*", F.explode(F.array(*map(F.lit, resolutions))).alias("res"))
     index = lambda c, end: ((F.ceil if end == "lo" else F.floor)(F.col(f"{c}_{end}") / F.col("res") - 0.5)).cast("int")
     within = lambda c: F.when(index(c, "lo") <= index(c, "hi"), F.sequence(index(c, "lo"), index(c, "hi")))
     cells = box.select(*own, "res", within("x").alias("xs"), F.explode(within("y")).alias("iy")).select(*own, "res", "iy", F.explode("xs").alias("ix"))
@@ -66,8 +69,7 @@ def polar_baseline(means: DataFrame, grid: GridSpec, resolutions=RESOLUTIONS) ->
     Corners without a value leave their weight to the others. Cells of which a corner with a weight lies outside ``grid`` have no row,
     nor have those without a delivered corner.
     """
-    squares = spread_groups(_squares(means), ["run_id", "j", "i"])  # few rows, of which each makes hundreds
-    at = rotated_index(grid, NORTH_POLAR, _centres(squares, grid, resolutions))
+    at = rotated_index(grid, NORTH_POLAR, _centres(_squares(means), grid, resolutions))
     a, b = F.col("fx") - F.col("i"), F.col("fy") - F.col("j")
     at = at.where((F.floor("fx") == F.col("i")) & (F.floor("fy") == F.col("j")))
     inside = lambda dj, di: (F.col("j") + dj).between(0, grid.ny - 1) & (F.col("i") + di).between(0, grid.nx - 1)
