@@ -162,6 +162,13 @@ def test_lines_with_a_fifth_of_their_words_changed_are_near(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(lines).collect()} <= near
 
 
+def test_no_near_line_is_missed_unless_asked(spark):
+    words = [[f"w{n}x{i}" for i in range(n)] for n in (10, 20, 40, 60)]
+    changed = [[f"new{i}" if i % 5 == 4 else w for i, w in enumerate(line)] for line in words]
+    docs = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(words + changed)], "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {4, 5, 6, 7}
+
+
 def test_long_lines_without_blanks_repeat(spark):
     text = "冰川是由积雪压实而成的巨大冰体，它在重力作用下缓慢流动，并在漫长的岁月里不断塑造着山谷和平原的地貌。"
     long = [f"{c * 12}" for c in "abcde"]
