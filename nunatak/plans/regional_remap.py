@@ -18,7 +18,7 @@ from nunatak.operators.grid import grid_cells
 from nunatak.operators.remap import maybe_broadcast, neighbour_values
 from nunatak.plans.grids import region_grids
 from nunatak.plans.regional import MONTH, NO_BALANCE, regional_records
-from nunatak.session import scratch_path
+from nunatak.session import scratch_path, spread_groups
 from nunatak.sources.descriptors import GridSpec
 
 SOURCE = ["src_iy", "src_ix"]
@@ -88,7 +88,7 @@ def regional_remap_conservative(spark: SparkSession, root: str) -> DataFrame:
     Balance is -200000 where no overlapping cell has one. Over covered cells the integral of a field stays what it was.
     """
     t, overlaps, _ = stored_geometry(spark, root)
-    records = regional_records(spark, root).withColumnsRenamed({"iy": "src_iy", "ix": "src_ix"})
+    records = spread_groups(regional_records(spark, root), MONTH).withColumnsRenamed({"iy": "src_iy", "ix": "src_ix"})
     # a target meets a few source cells, so that overlaps are bounded by the model grid
     return _means(records.join(maybe_broadcast(overlaps, t.nx * t.ny * 4), SOURCE), F.col)
 
@@ -100,7 +100,7 @@ def regional_remap_conservative2(spark: SparkSession, root: str) -> DataFrame:
     """
     t, overlaps, centroids = stored_geometry(spark, root)
     places = centroids.withColumnsRenamed({"src_iy": "iy", "src_ix": "ix"})
-    records = regional_records(spark, root).drop("mask").join(F.broadcast(places), ["iy", "ix"])
+    records = spread_groups(regional_records(spark, root), MONTH).drop("mask").join(F.broadcast(places), ["iy", "ix"])
     around = neighbour_values(records, [*VARIABLES, "xs", "ys"], MONTH)
     across = lambda v, a, b: F.col(f"{v}_{a}") - F.col(f"{v}_{b}")
     xe, ye, xn, yn = across("xs", "e", "w"), across("ys", "e", "w"), across("xs", "n", "s"), across("ys", "n", "s")

@@ -146,3 +146,10 @@ def test_a_region_is_read_from_few_files(spark, data_dir, scratch):
     assert found.files_stored > 40 and found.files_read < found.files_stored / 4
     assert tile_store.catalogue(spark, f"{scratch}/store").agg(F.sum("n_cell_days")).first()[0] == cells.count()
     assert tile_store.read_store(spark, f"{scratch}/store", (dt.date(1900, 1, 1),) * 2, iy, ix).rows.count() == 0
+
+
+def test_conservative_remaps_deal_out_records_and_not_cells(spark, data_dir):
+    for job in (regional_remap.regional_remap_conservative, regional_remap.regional_remap_conservative2):
+        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(run_id" in line]
+        assert len(shuffles) == 1 and "dst_iy" not in shuffles[0]
