@@ -37,11 +37,12 @@ def regional_records(spark: SparkSession, root: str) -> DataFrame:
 def _remapped(spark: SparkSession, root: str) -> tuple[GridSpec, DataFrame]:
     """The model grid, and per month and cell what the regional model's surrounding cells give.
 
-    Months of which no record is near the model grid have one row without a cell.
+    Months of which no record is near the model grid have one row without a cell. The rows of a month are in one
+    partition: records are dealt out by month, as they are far fewer than the cells that they give.
     """
     grids = region_grids(spark, root)
     source, target = grids["rot_005"], grids["fine_1000"]
-    records = regional_records(spark, root).withColumnsRenamed({"iy": "src_iy", "ix": "src_ix"})
+    records = spread_groups(regional_records(spark, root), MONTH).withColumnsRenamed({"iy": "src_iy", "ix": "src_ix"})
     at = rotated_source_index(source, target, grid_cells(spark, target.nx, target.ny))
     nearest = at.select(
         F.col("iy").alias("dst_iy"), F.col("ix").alias("dst_ix"), F.round("fy").cast("int").alias("src_iy"), F.round("fx").cast("int").alias("src_ix"),
@@ -110,7 +111,7 @@ def regional_forcing_build(spark: SparkSession, root: str) -> DataFrame:
             out.insert(k, name, rows[name].iloc[0])
         return out
 
-    return spread_groups(cells, MONTH).groupBy(*MONTH).applyInPandas(
+    return cells.groupBy(*MONTH).applyInPandas(
         whole_month,
         "run_id long, year int, month int, iy int, ix int, climatic_mass_balance double, ice_surface_temp double, precipitation double, mask int",
     )

@@ -45,3 +45,13 @@ def test_yearly_temperature_lies_between_the_control_run_s_values(spark, data_di
     control = forcing.temperature_forcing_yearly(spark, root).where("run_id = 1").groupBy("year").agg(F.min("tas_mean").alias("lo"), F.max("tas_mean").alias("hi"))
     assert out.count() == out.select("year", "iy", "ix").distinct().count() > 0
     assert out.join(control, "year").where("ice_surface_temp not between lo - 1e-9 and hi + 1e-9").count() == 0
+
+
+def dealt_out(df):
+    """What the shuffles of a job's plan deal rows out by."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_regional_months_are_dealt_out_before_they_become_cells(spark, data_dir):
+    shuffles = dealt_out(regional.regional_forcing_build(spark, f"{data_dir}/sf0.001"))
+    assert shuffles and not any("dst_iy" in line for line in shuffles)
