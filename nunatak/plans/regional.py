@@ -87,7 +87,7 @@ def regional_smooth_fill(spark: SparkSession, root: str) -> DataFrame:
 
     schema = "run_id long, year int, month int, iy int, ix int, ice_surface_temp double, precipitation double, temp_filled boolean, precip_filled boolean"
     named = ["ice_surface_temp", "precipitation", "temp_filled", "precip_filled"]
-    return spread_groups(cells, MONTH).groupBy(*MONTH).applyInPandas(lambda rows: whole_month(rows).set_axis([*MONTH, "iy", "ix", *named], axis=1), schema)
+    return cells.groupBy(*MONTH).applyInPandas(lambda rows: whole_month(rows).set_axis([*MONTH, "iy", "ix", *named], axis=1), schema)
 
 
 def regional_forcing_build(spark: SparkSession, root: str) -> DataFrame:

@@ -55,3 +55,8 @@ def dealt_out(df):
 def test_regional_months_are_dealt_out_before_they_become_cells(spark, data_dir):
     shuffles = dealt_out(regional.regional_forcing_build(spark, f"{data_dir}/sf0.001"))
     assert shuffles and not any("dst_iy" in line for line in shuffles)
+
+
+def test_smoothly_filled_months_are_dealt_out_once(spark, data_dir):
+    shuffles = dealt_out(regional.regional_smooth_fill(spark, f"{data_dir}/sf0.001"))
+    assert len([line for line in shuffles if "run_id" in line]) == 1 and not any("dst_iy" in line for line in shuffles)
