@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from nunatak.operators.fill import filled_outward, filled_smoothly
 from nunatak.plans import forcing, regional_remap
 from nunatak.sources import tile_store
 from nunatak.sources.tables import SCHEMAS, read_table
-from nunatak.streaming import month_close
+from nunatak.streaming import daily_stream, month_close
 
 
 def clipped(ring, ix, iy):
@@ -153,3 +154,12 @@ def test_conservative_remaps_deal_out_records_and_not_cells(spark, data_dir):
         plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(run_id" in line]
         assert len(shuffles) == 1 and "dst_iy" not in shuffles[0]
+
+
+def test_streams_keep_one_folder_for_a_run_and_year(spark, scratch):
+    rows = [(1, dt.datetime(2000, m, 5), 0, 0, 270.0, 1.0, "a", dt.datetime(2000, m, 6)) for m in range(1, 13)]
+    spark.createDataFrame(rows, SCHEMAS["daily_fields"]).coalesce(1).write.parquet(f"{scratch}/daily_fields.parquet")
+    assert month_close.forcing_month_close(spark, scratch, f"{scratch}/months").count() == 12
+    assert daily_stream.daily_forcing_stream(spark, scratch, f"{scratch}/days").count() == 12
+    for out in ("months", "days"):
+        assert len(list(Path(scratch, out, "cells").glob("*/*/"))) == 1
