@@ -158,8 +158,7 @@ def test_lines_with_a_fifth_of_their_words_changed_are_near(spark):
         rows.append((n, " ".join(words)))
     lines = spark.createDataFrame(rows, "doc_id long, text string")
     near = {1000 * (n // 5) + n for n in [*range(5, 41), 60, 101]}
-    assert {r.doc_id for r in line_dedup.repeated_lines(lines, runs=None).collect()} == near
-    assert {r.doc_id for r in line_dedup.repeated_lines(lines).collect()} <= near
+    assert {r.doc_id for r in line_dedup.repeated_lines(lines).collect()} == near
 
 
 def test_no_near_line_is_missed_unless_asked(spark):
