@@ -3,7 +3,9 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -15,6 +17,7 @@ import corpus_pipeline
 from nunatak.llm import decontamination, line_dedup, mixing, quality_classifier, quality_rules, repeated_strings
 from nunatak.llm import simhash_dedup, spans, substring_dedup, token_counts, url_filters
 from nunatak.llm.components import connected_components
+from nunatak.session import reliable_checkpoint
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words string, bits int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -168,6 +171,53 @@ def test_no_near_line_is_missed_unless_asked(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {4, 5, 6, 7}
 
 
+def test_near_lines_are_those_of_all_pairs(spark):
+    draw, lines = np.random.default_rng(5), []
+    for n in [*range(5, 25)] * 3:
+        line = [f"word{i}" for i in draw.integers(0, 12, n)]
+        lines.append(line)
+        for _ in range(2):  # up to a third of the words changed, dropped or doubled
+            line = [x for w in line for x in draw.choice([0, 1, 2, 3], p=[0.05, 0.85, 0.05, 0.05]) * [w] or [f"word{draw.integers(12)}"] * draw.integers(2)]
+            lines.append(line)
+    lines = [x for x in lines if len(x) >= 5]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    group = list(range(len(lines)))
+    for j, b in enumerate(lines):
+        for i, a in enumerate(lines[:j]):
+            if group[i] != group[j] and distance(a, b) <= max(len(a), len(b)) // 5:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r["first"].doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == {i: g for i, g in enumerate(group) if g != i} and len(got) > 30
+
+
+def test_a_line_is_sought_by_few_of_its_pairs(spark):
+    lines = spark.createDataFrame([(list(range(n)),) for n in (4, 5, 50, 99)], "words array<int>")
+    level = line_dedup._commonness(lines)
+    assert [r[0] for r in lines.select(F.size(line_dedup._rare_pairs(F.col("words"), level))).collect()] == [2, 3, 21, 40]
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    roots = (os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")).split(",")
+    files = lambda: {x for root in roots for x in Path(root).glob("**/blockmgr-*/*/shuffle_*")}
+    before = files()
+    rows = reliable_checkpoint(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    ends = time.monotonic() + 20
+    while files() - before and time.monotonic() < ends:
+        time.sleep(0.2)
+    assert not files() - before
+    assert rows.count() == 7
+
+
 def test_long_lines_without_blanks_repeat(spark):
     text = "冰川是由积雪压实而成的巨大冰体，它在重力作用下缓慢流动，并在漫长的岁月里不断塑造着山谷和平原的地貌。"
     long = [f"{c * 12}" for c in "abcde"]
