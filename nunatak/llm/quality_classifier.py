@@ -164,6 +164,15 @@ def _dense(columns: Column, size: int) -> Column:
     return of(columns)
 
 
+def _examples(lessons: DataFrame, task: int, size: int) -> DataFrame:
+    """What ``task`` learns from, with ``size`` features, in no more partitions than run at once.
+
+    A regression goes through its examples many times, and every partition leaves shuffle files each time.
+    """
+    at_once = lessons.where(F.col("task") == task).coalesce(lessons.sparkSession.sparkContext.defaultParallelism)
+    return at_once.select(array_to_vector(_dense(F.col("columns"), size)).alias("features"), "label", "weight")
+
+
 def _refit(rows: DataFrame, views: Views) -> Views:
     """New views, each taught by the other one over all ``rows``. Only counts, chosen features and weights leave the cluster."""
     counts = reliable_checkpoint(_counts(rows, views))
@@ -189,8 +198,7 @@ def _refit(rows: DataFrame, views: Views) -> Views:
     for k, features in used.items():
         if not len(features):
             continue
-        x = lessons.where(F.col("task") == k).select(array_to_vector(_dense(F.col("columns"), len(features))).alias("features"), "label", "weight")
-        fit = LogisticRegression(regParam=KEEP / totals[k][0], standardization=False, weightCol="weight", maxIter=100, tol=1e-6).fit(x)
+        fit = LogisticRegression(regParam=KEEP / totals[k][0], standardization=False, weightCol="weight", maxIter=100, tol=1e-6).fit(_examples(lessons, k, len(features)))
         new[TASKS[k]] = View(dict(zip(features.tolist(), fit.coefficients.toArray().tolist())), float(fit.intercept))
     return new
 

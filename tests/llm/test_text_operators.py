@@ -316,3 +316,9 @@ def test_pipeline_runs_on_odd_rows(spark, docs, odd, data_dir):
             out = stage(spark, rows, os.path.join(data_dir, "sf0.001"))
             assert out.columns[:5] == rows.columns, name
             out.count()
+
+
+def test_regressions_read_no_more_partitions_than_run_at_once(spark):
+    lessons = spark.range(200, numPartitions=100).selectExpr("id % 2 as task", "array(cast(id % 3 as short)) as columns", "1D as label", "2D as weight")
+    examples = quality_classifier._examples(lessons, 1, 3)
+    assert examples.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism and examples.count() == 100
