@@ -218,6 +218,20 @@ def test_stored_steps_leave_no_shuffle_files(spark):
     assert rows.count() == 7
 
 
+def test_lines_with_nothing_to_compare_are_not_stored(spark):
+    rows = [(1, 1, 10), (1, 2, 10), (2, 1, 10), (2, 3, 50), (3, 1, 10), (3, 3, 50), (3, 4, 49), (4, 1, 10)]
+    got = line_dedup._sharing(spark.createDataFrame(rows, "pair long, id long, n int")).collect()
+    assert {tuple(r) for r in got} == {(1, 2, 1, True, False), (3, 3, 1, False, True), (3, 4, 1, False, True)}
+
+
+def test_lines_that_share_only_a_common_pair_are_not_compared(spark):
+    draw = np.random.default_rng(3)
+    rows = [(7, k, k, 40, *draw.integers(0, 1 << 62, 4).tolist()) for k in range(300)]
+    rows.append((7, 300, 300, 41, *rows[5][4:]))
+    lines = spark.createDataFrame(rows, "pair long, id long, group long, n int, odd0 long, odd1 long, odd2 long, odd3 long")
+    assert [tuple(r) for r in line_dedup._unlinked(lines).collect()] == [(5, 300)]
+
+
 def test_long_lines_without_blanks_repeat(spark):
     text = "冰川是由积雪压实而成的巨大冰体，它在重力作用下缓慢流动，并在漫长的岁月里不断塑造着山谷和平原的地貌。"
     long = [f"{c * 12}" for c in "abcde"]
