@@ -232,6 +232,14 @@ def test_lines_that_share_only_a_common_pair_are_not_compared(spark):
     assert [tuple(r) for r in line_dedup._unlinked(lines).collect()] == [(5, 300)]
 
 
+def test_lines_of_unlike_length_may_differ_in_fewer_words(spark):
+    # 76 words allow 15 edits: against 61 words all of them drop a word, against 66 words ten drop one and five change one
+    rows = [(7, 0, 0, 76, 0), (7, 1, 1, 61, 15), (7, 2, 2, 61, 17), (8, 0, 0, 76, 0), (8, 3, 3, 66, 20), (8, 4, 4, 66, 22)]
+    lines = spark.createDataFrame([(*r[:4], (1 << r[4]) - 1, 0, 0, 0) for r in rows], "pair long, id long, group long, n int, odd0 long, odd1 long, odd2 long, odd3 long")
+    got = {tuple(r) for r in line_dedup._unlinked(lines).collect()}
+    assert {x for x in got if 0 in x} == {(0, 1), (0, 3)}
+
+
 def test_long_lines_without_blanks_repeat(spark):
     text = "冰川是由积雪压实而成的巨大冰体，它在重力作用下缓慢流动，并在漫长的岁月里不断塑造着山谷和平原的地貌。"
     long = [f"{c * 12}" for c in "abcde"]
