polar_baseline_build: find the target cells of a square once for all runs

Symptom: CPU time grew with every further run, although all runs share one grid: 60 s of task CPU for 1 run, 447 s for 8 runs (10 times the records).
Evidence: the last stage took 491 of 501 CPU seconds. It projected every target cell again for each run, in generated methods of up to 19,740 bytes, which the JVM interprets because it compiles none over 8,000 bytes.
Fix: target cells and their corner weights are computed once for each square of the model's grid and then joined with the corner values of the runs. The largest generated method now has 5,864 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3270 -> 449 s, shuffle 0.12 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 104 -> 73 MB; at 6 GB of input CPU 17591 -> 1077 s, shuffle 0.72 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 104 -> 17 s, peak JVM execution memory of a task 114 -> 78 MB; with hot keys, at 1 GB of input CPU 3044 -> 445 s, shuffle 0.12 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 104 -> 73 MB.

@@ -1,8 +1,9 @@
 """Baseline forcing of the regional model on polar stereographic grids of many resolutions.
 
 Between four neighbouring cells of the regional model lies one square, and every target cell has its
-centre in one square only. So a square takes the values of its four corners along and makes its target cells by itself:
-only the model's own cells are shuffled, never the hundreds of target cells that the finest grids have in each of them.
+centre in one square only. Where they lie is the same for every run, so each square finds its target cells once and then
+takes the values of its four corners from every run: only the model's own cells are shuffled, never the hundreds of target
+cells that the finest grids have in each of them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from nunatak.functions.projection import NORTH_POLAR, rotated_to_geographic
 from nunatak.plans.grids import region_grids, rotated_index
 from nunatak.plans.regional import NO_BALANCE, regional_records
-from nunatak.session import spread_groups
+from nunatak.session import reliable_checkpoint, spread_groups
 from nunatak.sources.descriptors import GridSpec
 
 RESOLUTIONS = (18000, 9000, 6000, 4500, 3600, 3000, 2400, 1800, 1500, 1200, 900, 600, 450, 300)
@@ -43,22 +44,19 @@ def _squares(means: DataFrame) -> DataFrame:
 
 
 def _centres(squares: DataFrame, grid: GridSpec, resolutions) -> DataFrame:
-    """The target cells whose centres may lie in each square: ``res``, ``iy``, ``ix`` and the centre ``x``, ``y``."""
-    own = squares.columns
-    geographic, projected = [], []
-    for k, (dj, di) in enumerate(CORNERS):
-        lon, lat = rotated_to_geographic(grid.x0 + (F.col("i") + di) * grid.dx, grid.y0 + (F.col("j") + dj) * grid.dy, grid.pole_lon, grid.pole_lat)
-        geographic += [lon.alias(f"lon{k}"), lat.alias(f"lat{k}")]
-        x, y = NORTH_POLAR.forward(f"lon{k}", f"lat{k}")
-        projected.append(F.struct(x.alias("x"), y.alias("y")))
-    at = squares.select(*own, F.inline(F.array(F.struct(*geographic)))).select(*own, F.inline(F.array(F.struct(F.array(*projected).alias("at")))))
-    ends = [f(F.col("at")[c]) + margin for c in ("x", "y") for f, margin in ((F.array_min, -BULGE), (F.array_max, BULGE))]
-    box = at.select(*own, *[e.alias(n) for e, n in zip(ends, ("x_lo", "x_hi", "y_lo", "y_hi"))])
+    """The target cells whose centres may lie in each square ``j``, ``i``: ``res``, ``iy``, ``ix`` and the centre ``x``, ``y``."""
+    own = ["j", "i"]
     # few rows, of which each makes hundreds
-    box = spread_groups(box, ["run_id", "j", "i"]).select("*", F.explode(F.array(*map(F.lit, resolutions))).alias("res"))
+    each = spread_groups(squares.select(*own), own).distinct()
+    corners = each.select(*own, F.inline(F.array(*[F.struct((F.col("j") + dj).alias("cj"), (F.col("i") + di).alias("ci")) for dj, di in CORNERS])))
+    lon, lat = rotated_to_geographic(grid.x0 + F.col("ci") * grid.dx, grid.y0 + F.col("cj") * grid.dy, grid.pole_lon, grid.pole_lat)
+    x, y = NORTH_POLAR.forward("lon", "lat")
+    at = corners.select(*own, lon.alias("lon"), lat.alias("lat")).select(*own, x.alias("x"), y.alias("y"))
+    ends = [(f(c) + margin).alias(f"{c}_{end}") for c in ("x", "y") for f, margin, end in ((F.min, -BULGE, "lo"), (F.max, BULGE, "hi"))]
+    box = at.groupBy(*own).agg(*ends).select("*", F.explode(F.array(*map(F.lit, resolutions))).alias("res"))
     index = lambda c, end: ((F.ceil if end == "lo" else F.floor)(F.col(f"{c}_{end}") / F.col("res") - 0.5)).cast("int")
     within = lambda c: F.when(index(c, "lo") <= index(c, "hi"), F.sequence(index(c, "lo"), index(c, "hi")))
-    cells = box.select(*own, "res", within("x").alias("xs"), F.explode(within("y")).alias("iy")).select(*own, "res", "iy", F.explode("xs").alias("ix"))
+    cells = box.select("*", F.explode(within("y")).alias("iy")).select(*own, "res", "iy", F.explode(within("x")).alias("ix"))
     centre = lambda c: (F.col(c) + 0.5) * F.col("res")
     return cells.select("*", centre("ix").alias("x"), centre("iy").alias("y"))
 
@@ -69,16 +67,21 @@ def polar_baseline(means: DataFrame, grid: GridSpec, resolutions=RESOLUTIONS) ->
     Corners without a value leave their weight to the others. Cells of which a corner with a weight lies outside ``grid`` have no row,
     nor have those without a delivered corner.
     """
-    at = rotated_index(grid, NORTH_POLAR, _centres(_squares(means), grid, resolutions))
-    a, b = F.col("fx") - F.col("i"), F.col("fy") - F.col("j")
+    squares = reliable_checkpoint(_squares(means))
+    at = rotated_index(grid, NORTH_POLAR, _centres(squares, grid, resolutions))
     at = at.where((F.floor("fx") == F.col("i")) & (F.floor("fy") == F.col("j")))
+    a, b = F.col("fx") - F.col("i"), F.col("fy") - F.col("j")
+    weights = [((a if di else 1 - a) * (b if dj else 1 - b)).alias(f"w{k}") for k, (dj, di) in enumerate(CORNERS)]
     inside = lambda dj, di: (F.col("j") + dj).between(0, grid.ny - 1) & (F.col("i") + di).between(0, grid.nx - 1)
-    corners = [((a if di else 1 - a) * (b if dj else 1 - b), F.col(f"c{k}"), inside(dj, di)) for k, (dj, di) in enumerate(CORNERS)]
-    at = at.where(reduce(and_, [(w == 0) | ok for w, _, ok in corners]) & reduce(or_, [(w != 0) & v.isNotNull() for w, v, _ in corners]))
+    at = at.select("j", "i", "res", "iy", "ix", *weights).where(reduce(and_, [(F.col(f"w{k}") == 0) | inside(*c) for k, c in enumerate(CORNERS)]))
+    # a square has one row for each run, but hundreds of target cells: those are neither sorted nor held
+    at = at.join(squares.hint("shuffle_hash"), ["j", "i"])
+    corners = [(F.col(f"w{k}"), F.col(f"c{k}")) for k in range(4)]
+    at = at.where(reduce(or_, [(w != 0) & v.isNotNull() for w, v in corners]))
 
     def mean(name: str) -> Column:
-        weight = sum(F.when(v[name].isNotNull(), w).otherwise(0.0) for w, v, _ in corners)
-        return F.when(weight > 0, sum(F.coalesce(w * v[name], F.lit(0.0)) for w, v, _ in corners) / weight)
+        weight = sum(F.when(v[name].isNotNull(), w).otherwise(0.0) for w, v in corners)
+        return F.when(weight > 0, sum(F.coalesce(w * v[name], F.lit(0.0)) for w, v in corners) / weight)
 
     return at.select(
         "run_id", "res", "iy", "ix", F.coalesce(mean("smb"), F.lit(NO_BALANCE)).alias("climatic_mass_balance"),

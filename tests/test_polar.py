@@ -1,6 +1,7 @@
 """The polar projection against published values, and the baseline against a plain loop over target cells."""
 
 import math
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 
 from nunatak.functions.projection import NORTH_POLAR, PolarStereographic
 from nunatak.plans.grids import rotated_index
-from nunatak.plans.polar import baseline_means, polar_baseline
+from nunatak.plans.polar import _centres, _squares, baseline_means, polar_baseline
+
+GRID = SimpleNamespace(nx=5, ny=4, x0=-0.1, dx=0.05, y0=0.0, dy=0.05, pole_lon=160.0, pole_lat=25.0)
+MEANS = "run_id long, iy int, ix int, smb double, tas double, pr double"
 
 
 def test_published_example():
@@ -25,9 +29,9 @@ def test_there_and_back_within_a_millimetre(spark):
 
 
 def test_baseline_equals_a_loop_over_all_cells_around(spark):
-    grid = SimpleNamespace(nx=5, ny=4, x0=-0.1, dx=0.05, y0=0.0, dy=0.05, pole_lon=160.0, pole_lat=25.0)
+    grid = GRID
     cells = {(y, x): (float(10 * y + x) if x != 2 else None, 270.0 + y, None if y == 1 else 1.0 + x) for y in range(4) for x in range(5) if (y, x) not in ((0, 0), (3, 4), (2, 4), (3, 3))}
-    means = spark.createDataFrame([(9, *k, *v) for k, v in cells.items()], "run_id long, iy int, ix int, smb double, tas double, pr double")
+    means = spark.createDataFrame([(9, *k, *v) for k, v in cells.items()], MEANS)
     found = {(r.res, r.iy, r.ix): r[4:] for r in polar_baseline(means, grid, (3000, 900)).collect()}
     assert len(found) == polar_baseline(means, grid, (3000, 900)).count()
     xs, ys = zip(*[((ix + 0.5) * res, (iy + 0.5) * res) for res, iy, ix in found])
@@ -52,3 +56,27 @@ def test_baseline_is_the_first_year_and_a_month(spark):
     months = [(1, 2000 + (5 + k) // 12, (5 + k) % 12 + 1, 0, 0, float(k), 1.0 if k else None, None) for k in range(20)]
     rows = baseline_means(spark.createDataFrame(months, "run_id long, year int, month int, iy int, ix int, smb double, tas double, pr double")).collect()
     assert [tuple(r) for r in rows] == [(1, 0, 0, 6.0, 1.0, None)]
+
+
+def test_runs_share_their_target_cells(spark):
+    """Runs have the values that each has alone, whatever cells the others deliver; the places of target cells are found once."""
+    runs = {1: [(0, 0), (1, 1), (1, 2)], 2: [(1, 1), (1, 2), (3, 4)], 3: [(1, 1)], None: [(1, 2)], 4: [(None, 1), (1, None)]}
+    rows = [(run, y, x, 10.0 * (run or 7) + x if x and x > 1 else None, 270.0 + (y or 0), float(run or 7)) for run, cells in runs.items() for y, x in cells]
+    means = lambda *some: spark.createDataFrame([r for r in rows if r[0] in some], MEANS)
+    found = lambda df: sorted(map(repr, polar_baseline(df, GRID, (3000,)).collect()))
+    assert found(means(*runs)) == sorted(x for run in runs for x in found(means(run)))
+    assert found(means(1)) and found(means(None)) and not found(means(4))
+    twice = means(2).unionByName(means(2).withColumn("run_id", F.lit(5).cast("long")))
+    assert _centres(_squares(twice), GRID, (3000,)).count() == _centres(_squares(means(2)), GRID, (3000,)).count() > 0
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark, capsys):
+    """The JVM only interprets methods of more than 8000 bytes, which takes many times as long for each target cell."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        polar_baseline(spark.createDataFrame([(1, 1, 1, 1.0, 2.0, 3.0)], MEANS), GRID).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
