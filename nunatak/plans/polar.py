polar_baseline_build: do not shuffle records to find each run's first year

Symptom: shuffled data grew faster than the table: 0.45 MB for 42,992 records, 11.9 MB for 430,062.
Evidence: 10.4 of the 11.9 MB were the records themselves. Once the table was too large for an automatic broadcast, Spark dealt out every record by run to join one row for each run, so that a run's records met in one task.
Fix: the table of first months, one row of two numbers for each run, is broadcast, and records are averaged before they are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3270 -> 449 s, shuffle 0.12 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 104 -> 73 MB; at 6 GB of input CPU 17591 -> 1077 s, shuffle 0.72 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 104 -> 17 s, peak JVM execution memory of a task 114 -> 78 MB; with hot keys, at 1 GB of input CPU 3044 -> 445 s, shuffle 0.12 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 104 -> 73 MB.

@@ -32,7 +32,8 @@ def baseline_means(records: DataFrame) -> DataFrame:
     """Mean of each cell over a run's first month to the same month a year later, both included."""
     month = F.col("year") * 12 + F.col("month")
     first = records.groupBy("run_id").agg(F.min(month).alias("first"))
-    return records.join(first, "run_id").where(month <= F.col("first") + 12).groupBy("run_id", "iy", "ix").agg(*[F.avg(c).alias(c) for c in FIELDS])
+    # one row for each run: without the hint, a large table's records would all be shuffled by run to meet it
+    return records.join(F.broadcast(first), "run_id").where(month <= F.col("first") + 12).groupBy("run_id", "iy", "ix").agg(*[F.avg(c).alias(c) for c in FIELDS])
 
 
 def _squares(means: DataFrame) -> DataFrame:

@@ -80,3 +80,17 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_records_are_averaged_before_they_are_shuffled(spark, capsys):
+    """However large the table is, its records do not go through a shuffle by run to find their first year."""
+    months = spark.range(1000).selectExpr("id % 2 run_id", "2000 year", "1 month", "1 iy", "1 ix", "1D smb", "1D tas", "1D pr")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        baseline_means(months).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning(run_id") == 2 and "partial_avg" in plan
