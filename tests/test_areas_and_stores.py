@@ -163,3 +163,24 @@ def test_streams_keep_one_folder_for_a_run_and_year(spark, scratch):
     assert daily_stream.daily_forcing_stream(spark, scratch, f"{scratch}/days").count() == 12
     for out in ("months", "days"):
         assert len(list(Path(scratch, out, "cells").glob("*/*/"))) == 1
+
+
+def test_days_are_summed_once_and_first_ones_without_reading_cells_back(spark, scratch, monkeypatch):
+    """Records without a run or a time count in no day; a repeated or later delivery replaces its cell."""
+    row = lambda run, day, ix, tas, seen: (run, day and dt.datetime(2000, 1, day), 0, ix, tas, 1.0, "a", dt.datetime(2000, 2, seen))
+    batches = [[row(1, 5, 0, 270.0, 1), row(1, 5, 0, 270.0, 1), row(1, 5, 1, 271.0, 1), row(None, 5, 0, 9.0, 1), row(1, None, 0, 9.0, 1)], [row(1, 5, 1, 281.0, 2), row(1, 6, 1, 260.0, 2)]]
+    plans, upsert = [], daily_stream.upsert_by_key
+
+    def noted(spark, incoming, path, *rest):
+        if path.endswith("/days"):
+            plans.append(incoming._jdf.queryExecution().executedPlan().toString())
+            assert incoming.storageLevel.useMemory
+        upsert(spark, incoming, path, *rest)
+
+    monkeypatch.setattr(daily_stream, "upsert_by_key", noted)
+    apply = daily_stream._apply_batch(spark, f"{scratch}/cells", f"{scratch}/days")
+    for k, rows in enumerate(batches):
+        apply(spark.createDataFrame(rows, SCHEMAS["daily_fields"]), k)
+    found = {(r.run_id, r.day.day): r[2:] for r in daily_stream.read_day_table(spark, scratch).collect()}
+    assert found == {(1, 5): (2, 551.0, 2.0), (1, 6): (1, 260.0, 1.0)}
+    assert ["FileScan parquet" in p for p in plans] == [False, True]
