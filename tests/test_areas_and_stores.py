@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nunatak.operators.coverage import covered_cells, outline_fractions
 from nunatak.operators.fill import filled_outward, filled_smoothly
-from nunatak.plans import forcing, regional_remap
+from nunatak.plans import forcing, forcing_jobs, regional_remap
 from nunatak.sources import tile_store
 from nunatak.sources.tables import SCHEMAS, read_table
 from nunatak.streaming import daily_stream, month_close
@@ -184,3 +184,17 @@ def test_days_are_summed_once_and_first_ones_without_reading_cells_back(spark, s
     found = {(r.run_id, r.day.day): r[2:] for r in daily_stream.read_day_table(spark, scratch).collect()}
     assert found == {(1, 5): (2, 551.0, 2.0), (1, 6): (1, 260.0, 1.0)}
     assert ["FileScan parquet" in p for p in plans] == [False, True]
+
+
+def test_staging_by_year_reads_its_input_once(spark, scratch):
+    """One job shuffles the rows and one writes them, also for years of very unequal size, repeated rows and nulls."""
+    rows = spark.range(3000).selectExpr("if(id % 100 = 0, 1990 + int(id / 100) % 3, 2000) year", "timestamp_seconds(id % 50) time", "if(id % 7 = 0, null, id % 5) v")
+    context = spark.sparkContext
+    context.setJobGroup("staging", "rows by year")
+    try:
+        staged = forcing_jobs.stage_by_year(rows, f"{scratch}/staged")
+        schema_only = 1  # reading the folder back looks into one file
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("staging")) == 2 + schema_only
+    assert sorted(map(repr, staged.select("year", "time", "v").collect())) == sorted(map(repr, rows.collect()))
